@@ -38,7 +38,7 @@ def read_bar_history_or_empty(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def latest_bars(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
+def latest_bars(raw: DataFrame, keep_loaded_at: bool = False, keep_batch: bool = False) -> DataFrame:
     """One row per (series_id, datetime), NaN values turned into NULL.
 
     The winner is picked with a ``max`` over an ordered struct, a hash
@@ -65,6 +65,8 @@ def latest_bars(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     cols = [F.col("series_id"), F.col("datetime"), *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS]]
     if keep_loaded_at:
         cols.append(F.col("w.loaded_at").alias("loaded_at"))
+    if keep_batch:
+        cols.append(F.col("w.ingest_batch").alias("ingest_batch"))
     return best.select(*cols)
 
 
