@@ -211,12 +211,14 @@ def add_all_features(
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
     block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    with_next_time: bool = False,
 ) -> DataFrame:
     """All indicators and the label in one pass over each series.
 
     Two projection layers share one window specification, so the plan sorts
     each block once; the second layer reads the one-step return and the means
-    of the first.
+    of the first. ``with_next_time`` also adds ``next_<time_col>``, the time
+    of the row the label looks at.
     """
     p = PRICE
 
@@ -227,6 +229,8 @@ def add_all_features(
             "volume_ma_7d": full_window(F.avg, VOLUME, w, VOLUME_WINDOW),
             LABEL: _direction_col(p, w),
         }
+        if with_next_time:
+            first[f"next_{time_col}"] = F.lead(time_col, 1).over(w)
         d = d.withColumns(first)
         second = {
             **{f"price_to_ma_{n}d": safe_ratio(p, f"ma_{n}d") for n in MA_WINDOWS},
@@ -245,10 +249,12 @@ def feature_table(
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
     block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    with_next_time: bool = False,
 ) -> DataFrame:
     """The model's feature table: bars, 14 indicators and the label, with rows
     that miss any value dropped (market cap included, as the stored layout has
-    always done)."""
-    full = add_all_features(bars, keys, time_col, block_rows)
+    always done). ``with_next_time`` keeps ``next_<time_col>`` as well."""
+    full = add_all_features(bars, keys, time_col, block_rows, with_next_time)
     cols = [*keys, time_col, *[c for c in FEATURE_TABLE_COLUMNS if c not in ("series_id", "datetime")]]
-    return drop_incomplete(full.select(*cols))
+    extra = [f"next_{time_col}"] if with_next_time else []
+    return drop_incomplete(full.select(*cols, *extra), cols)
