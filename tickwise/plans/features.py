@@ -95,12 +95,14 @@ FEATURE_TABLE_SQL = _features_sql(LATEST_BARS_SQL)
 # both engines sum exactly.
 LINEITEM_BARS_SQL = """
 SELECT l_returnflag AS series_id, CAST(l_shipdate AS TIMESTAMP) AS datetime,
-       cents / 100 / qty AS price_usd, cents / qty * 1000 AS market_cap_usd, cents / 100 AS total_volume_usd
+       cents / 100 / nullif(qty, 0) AS price_usd, cents / nullif(qty, 0) * 1000 AS market_cap_usd,
+       cents / 100 AS total_volume_usd
 FROM (
   SELECT l_returnflag, l_shipdate,
          CAST(CAST(sum(CAST(round(l_extendedprice * 100) AS BIGINT)) AS BIGINT) AS DOUBLE) AS cents,
          sum(l_quantity) AS qty
-  FROM lineitem GROUP BY l_returnflag, l_shipdate
+  FROM lineitem WHERE l_returnflag IS NOT NULL AND l_shipdate IS NOT NULL
+  GROUP BY l_returnflag, l_shipdate
 )
 """
 
@@ -186,9 +188,6 @@ SELECT series_id, datetime, price_usd, market_cap_usd, total_volume_usd FROM bar
 WHERE price_usd IS NOT NULL AND market_cap_usd IS NOT NULL AND total_volume_usd IS NOT NULL
 """
 
-# DuckDB: the stored bars as one row per series and time.
-HISTORY_SCAN_SQL = LATEST_BARS_SQL
-
 # DuckDB: each series' bars numbered by ascending time.
 SORT_BY_TIME_SQL = f"""
 WITH bars AS ({LATEST_BARS_SQL})
@@ -211,9 +210,10 @@ def bars_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineitem_bars(lineitem: DataFrame) -> DataFrame:
     """Daily bars per return flag: turnover in whole cents (summed as integers,
     so the sum does not depend on the order of addition), divided by the
-    quantity shipped."""
+    quantity shipped. Items without a flag or ship date belong to no bar."""
     cents = F.sum(F.round(F.col("l_extendedprice") * 100).cast("long")).cast("double")
-    daily = lineitem.groupBy("l_returnflag", "l_shipdate").agg(
+    keyed = lineitem.filter(F.col("l_returnflag").isNotNull() & F.col("l_shipdate").isNotNull())
+    daily = keyed.groupBy("l_returnflag", "l_shipdate").agg(
         cents.alias("cents"), F.sum("l_quantity").alias("qty")
     )
     return daily.select(
