@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import full_window, safe_ratio, simple_return
 from tickwise.operators.series import (
+    AUTO,
     DEFAULT_BLOCK_ROWS,
     ROW_NO,
     blocked_windows,
     forward_fill,
     number_rows,
+    resolve_block_rows,
 )
 from tickwise.schemas import SERIES_KEYS, TIME_COL
 
@@ -95,7 +97,7 @@ def add_returns(
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
     ffill: bool = False,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """``return_{N}d = p / (p N rows earlier) - 1``.
 
@@ -106,7 +108,8 @@ def add_returns(
     """
     source = price
     if ffill:
-        numbered = number_rows(bars, keys, time_col)
+        block_rows = resolve_block_rows(bars, keys, block_rows)
+        numbered = number_rows(bars, keys, time_col, block_rows=block_rows)
         df = forward_fill(numbered, keys, price, "_filled", block_rows or DEFAULT_BLOCK_ROWS)
         source = "_filled"
     else:
@@ -126,7 +129,7 @@ def add_moving_averages(
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
     with_ratio: bool = True,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """``ma_{N}d``, the mean price over the row and the ``N - 1`` before it, and
     ``price_to_ma_{N}d = p / ma_{N}d``."""
@@ -146,7 +149,7 @@ def add_volatility(
     price: str = PRICE,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """``volatility_{N}d``: sample standard deviation of the one-step return
     over the row and the ``N - 1`` before it. Not annualised."""
@@ -163,7 +166,7 @@ def add_volume_features(
     volume: str = VOLUME,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """``volume_ma_7d`` (mean volume over 7 rows) and ``volume_ratio``."""
 
@@ -179,7 +182,7 @@ def add_direction(
     price: str = PRICE,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """``direction``: 1 when the next row's price is strictly higher, else 0.
 
@@ -210,7 +213,7 @@ def add_all_features(
     bars: DataFrame,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
     with_next_time: bool = False,
 ) -> DataFrame:
     """All indicators and the label in one pass over each series.
@@ -248,7 +251,7 @@ def feature_table(
     bars: DataFrame,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
     with_next_time: bool = False,
 ) -> DataFrame:
     """The model's feature table: bars, 14 indicators and the label, with rows

@@ -31,6 +31,11 @@ from pyspark.sql import functions as F
 # rows are a negligible overhead, small enough that one block is a modest task.
 DEFAULT_BLOCK_ROWS = 200_000
 
+# ``block_rows=AUTO`` measures the largest series first (one aggregate over the
+# key columns) and uses plain per-series windows when no series exceeds
+# DEFAULT_BLOCK_ROWS, blocks of DEFAULT_BLOCK_ROWS otherwise.
+AUTO = "auto"
+
 ROW_NO = "_row_no"
 BLOCK = "_block"
 HOME = "_home"
@@ -55,6 +60,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*[f"__r_{c}" for c in on])
 
 
+def largest_series(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest series of ``df`` (0 when empty): a partial
+    aggregate per series, then one global maximum."""
+    keys = _keys(keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else df.select(F.count(F.lit(1)).alias("_n"))
+    top = counts.agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
+def resolve_block_rows(df: DataFrame, keys: Sequence[str], block_rows) -> int | None:
+    """``block_rows`` with :data:`AUTO` replaced by a measured choice."""
+    if block_rows != AUTO:
+        return block_rows
+    return DEFAULT_BLOCK_ROWS if largest_series(df, keys) > DEFAULT_BLOCK_ROWS else None
+
+
 def series_window(keys: Sequence[str], *order: str | Column) -> WindowSpec:
     spec = Window.partitionBy(*_keys(keys)) if keys else Window.partitionBy()
     return spec.orderBy(*order)
@@ -66,20 +87,32 @@ def number_rows(
     time_col: str,
     tiebreak: Sequence[str | Column] = (),
     out: str = ROW_NO,
+    block_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its series by ascending
-    ``time_col`` (then ``tiebreak``).
+    ``time_col`` (then ``tiebreak``). Key and time columns must be non-null.
 
-    Rows are counted per (series, calendar day) with partial aggregation; a
-    prefix sum over the day counts gives each day's starting offset; a
-    ``row_number`` inside each (series, day) finishes the position. The largest
-    sort is one day of one series.
+    With ``block_rows=None`` (or :data:`AUTO` when no series is larger than a
+    block) this is a plain ``row_number`` per series. Otherwise:
+
+    A ``row_number`` inside each (series, calendar day) gives the position
+    within the day; per-(series, day) counts, a hash aggregate that reads
+    only the key columns, give each day's starting offset through a prefix
+    sum over one small row per day; a join on (series, day) adds the two. The
+    largest sort is one day of one series, and the join keeps the existing
+    partitioning of the rows (or broadcasts the small offsets).
     """
     keys = _keys(keys)
-    day = F.to_date(F.col(time_col))
-    with_day = df.withColumn("_day", day)
+    if resolve_block_rows(df, keys, block_rows) is None:
+        w = series_window(keys, F.col(time_col), *tiebreak)
+        return df.withColumn(out, F.row_number().over(w).cast("long"))
+    parts = [*keys, "_day"]
+    with_day = df.withColumn("_day", F.to_date(F.col(time_col)))
+    in_day = with_day.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(*parts).orderBy(F.col(time_col), *tiebreak))
+    )
     offsets = (
-        with_day.groupBy(*keys, "_day")
+        with_day.groupBy(*parts)
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn(
             "_start",
@@ -90,10 +123,7 @@ def number_rows(
         )
         .drop("_n")
     )
-    in_day = with_day.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, "_day").orderBy(F.col(time_col), *tiebreak))
-    )
-    numbered = null_safe_join(in_day, offsets, [*keys, "_day"])
+    numbered = in_day.join(offsets, parts, "inner")
     return numbered.withColumn(out, (F.col("_start") + F.col("_rn")).cast("long")).drop("_day", "_rn", "_start")
 
 
@@ -104,7 +134,7 @@ def blocked_windows(
     build: Callable[[DataFrame, WindowSpec], DataFrame],
     lookback: int,
     lookahead: int = 0,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
     numbered: bool = False,
 ) -> DataFrame:
     """Evaluate ``build(df, w)`` where ``w`` orders each series by time, running
@@ -112,15 +142,17 @@ def blocked_windows(
 
     ``build`` may use ``lag`` up to ``lookback``, ``lead`` up to ``lookahead``
     and trailing frames of up to ``lookback + 1`` rows over ``w``. With
-    ``block_rows=None`` the plain per-series window is used. ``numbered`` says
-    that ``df`` already carries :data:`ROW_NO`.
+    ``block_rows=None`` the plain per-series window is used; with
+    :data:`AUTO` the choice follows the size of the largest series.
+    ``numbered`` says that ``df`` already carries :data:`ROW_NO`.
     """
     keys = _keys(keys)
+    block_rows = resolve_block_rows(df, keys, block_rows)
     if block_rows is None:
         return build(df, series_window(keys, time_col))
     if block_rows <= lookback + lookahead:
         raise ValueError("block_rows must exceed lookback + lookahead")
-    rows = df if numbered else number_rows(df, keys, time_col)
+    rows = df if numbered else number_rows(df, keys, time_col, block_rows=block_rows)
     b = F.lit(block_rows)
     home = F.floor((F.col(ROW_NO) - 1) / b)
     pos = (F.col(ROW_NO) - 1) % b
@@ -169,7 +201,7 @@ def forward_fill(
     )
     w = Window.partitionBy(*keys, "_fblock").orderBy(ROW_NO).rowsBetween(Window.unboundedPreceding, 0)
     within = rows.withColumn("_within", F.last(F.col(value), ignorenulls=True).over(w))
-    joined = null_safe_join(within, summary, [*keys, "_fblock"])
+    joined = within.join(summary, [*keys, "_fblock"], "inner")
     return joined.withColumn(out, F.coalesce("_within", "_carry")).drop("_fblock", "_within", "_carry")
 
 

@@ -203,8 +203,9 @@ SELECT series_id, datetime, price_usd, market_cap_usd, total_volume_usd, rank FR
 """
 
 
-def bars_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_bars(spark, table_path(data_dir, "bar_history"))
+def bars_of(spark: SparkSession, data_dir: str, values=("price_usd", "market_cap_usd", "total_volume_usd")) -> DataFrame:
+    """Reduced stored bars with the ``values`` columns."""
+    return load_bars(spark, table_path(data_dir, "bar_history"), values)
 
 
 def lineitem_bars(lineitem: DataFrame) -> DataFrame:
@@ -240,39 +241,39 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = bars_of(spark, data_dir).select("series_id", "datetime", "price_usd")
+    bars = bars_of(spark, data_dir, ["price_usd"])
     return feat.add_returns(bars)
 
 
 def returns_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = bars_of(spark, data_dir).select("series_id", "datetime", "price_usd")
+    bars = bars_of(spark, data_dir, ["price_usd"])
     return feat.add_returns(bars, ffill=True)
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = bars_of(spark, data_dir).select("series_id", "datetime", "price_usd")
+    bars = bars_of(spark, data_dir, ["price_usd"])
     out = feat.add_moving_averages(bars, with_ratio=False)
     return out.select("series_id", "datetime", "ma_7d", "ma_14d", "ma_30d")
 
 
 def price_to_ma(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = bars_of(spark, data_dir).select("series_id", "datetime", "price_usd")
+    bars = bars_of(spark, data_dir, ["price_usd"])
     out = feat.add_moving_averages(bars)
     return out.select("series_id", "datetime", "price_to_ma_7d", "price_to_ma_14d", "price_to_ma_30d")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = bars_of(spark, data_dir).select("series_id", "datetime", "price_usd")
+    bars = bars_of(spark, data_dir, ["price_usd"])
     return feat.add_volatility(bars).select("series_id", "datetime", "volatility_7d", "volatility_14d")
 
 
 def volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = bars_of(spark, data_dir).select("series_id", "datetime", "total_volume_usd")
+    bars = bars_of(spark, data_dir, ["total_volume_usd"])
     return feat.add_volume_features(bars).select("series_id", "datetime", "volume_ma_7d", "volume_ratio")
 
 
 def direction_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = bars_of(spark, data_dir).select("series_id", "datetime", "price_usd")
+    bars = bars_of(spark, data_dir, ["price_usd"])
     return feat.add_direction(bars)
 
 
@@ -281,7 +282,7 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = bars_of(spark, data_dir).select("series_id", "datetime", "price_usd")
+    bars = bars_of(spark, data_dir, ["price_usd"])
     return order_by_time(bars).select("series_id", "datetime", "row_no", "price_usd")
 
 

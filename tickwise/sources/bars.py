@@ -8,6 +8,8 @@ larger ``ingest_batch``, then the larger price with missing prices losing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,17 +40,29 @@ def read_bar_history_or_empty(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def latest_bars(raw: DataFrame, keep_loaded_at: bool = False, keep_batch: bool = False) -> DataFrame:
-    """One row per (series_id, datetime), NaN values turned into NULL.
-
-    The winner is picked with a ``max`` over an ordered struct, a hash
-    aggregate with map-side partial aggregation; repeats of a point collapse
-    before the shuffle and no sort is needed.
+def latest_bars(
+    raw: DataFrame,
+    keep_loaded_at: bool = False,
+    keep_batch: bool = False,
+    values: Sequence[str] = VALUE_COLUMNS,
+) -> DataFrame:
+    """One row per (series_id, datetime) with the ``values`` columns, NaN
+    turned into NULL.
+
+    The winner is the row with the latest ``loaded_at``, then the larger
+    ``ingest_batch``, then the larger price (a missing price loses). It is
+    picked with a ``max`` over an ordered struct: a hash aggregate with
+    map-side partial aggregation, so repeats of a point collapse before the
+    shuffle and no sort is needed. Only the columns the winner rule and
+    ``values`` need are read, so a price-only job does not scan market cap or
+    volume.
     """
+    values = list(values)
+    carried = ["price_usd", *[c for c in values if c != "price_usd"]]
     clean = raw.select(
         "series_id",
         "datetime",
-        *[nan_to_null(c).alias(c) for c in VALUE_COLUMNS],
+        *[nan_to_null(c).alias(c) for c in carried],
         "ingest_batch",
         "loaded_at",
     )
@@ -57,12 +71,12 @@ def latest_bars(raw: DataFrame, keep_loaded_at: bool = False, keep_batch: bool =
         F.col("ingest_batch").alias("ingest_batch"),
         *[
             part
-            for c in VALUE_COLUMNS
+            for c in carried
             for part in (F.col(c).isNotNull().alias(f"has_{c}"), F.col(c).alias(c))
         ],
     )
     best = clean.groupBy("series_id", "datetime").agg(F.max(order_key).alias("w"))
-    cols = [F.col("series_id"), F.col("datetime"), *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS]]
+    cols = [F.col("series_id"), F.col("datetime"), *[F.col(f"w.{c}").alias(c) for c in values]]
     if keep_loaded_at:
         cols.append(F.col("w.loaded_at").alias("loaded_at"))
     if keep_batch:
@@ -70,9 +84,9 @@ def latest_bars(raw: DataFrame, keep_loaded_at: bool = False, keep_batch: bool =
     return best.select(*cols)
 
 
-def load_bars(spark: SparkSession, path: str) -> DataFrame:
+def load_bars(spark: SparkSession, path: str, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """The reduced bars of the store at ``path``."""
-    return latest_bars(read_bar_history(spark, path))
+    return latest_bars(read_bar_history(spark, path), values=values)
 
 
 def history_scan(spark: SparkSession, path: str) -> DataFrame:
