@@ -45,21 +45,6 @@ def _keys(keys: Sequence[str]) -> list[str]:
     return list(keys)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``on`` where NULL keys match each other, keeping one copy of
-    the key columns (from the left side)."""
-    on = list(on)
-    if not on:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in on], *[c for c in right.columns if c not in on])
-    cond = None
-    for c in on:
-        term = left[c].eqNullSafe(renamed[f"__r_{c}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{c}" for c in on])
-
-
 def largest_series(df: DataFrame, keys: Sequence[str]) -> int:
     """Rows in the largest series of ``df`` (0 when empty): a partial
     aggregate per series, then one global maximum."""
