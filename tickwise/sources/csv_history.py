@@ -138,11 +138,15 @@ def export_csv_lines(bars: DataFrame) -> DataFrame:
 
 
 def write_csv_files(lines: DataFrame, path: str) -> None:
-    """One CSV file per series under ``path/series_id=<id>/``, lines in
-    order. Writing one file per series puts each series in one writer task,
-    which the layout requires."""
+    """One CSV text per series under ``path/series_id=<id>/``.
+
+    Lines are range-partitioned on (series, line number), so a long series
+    spreads over several writer tasks instead of one; each task writes
+    ascending lines, and a later part file of a folder holds later lines. The
+    part files of a series' folder, concatenated in name order, are the file.
+    """
     (
-        lines.repartition("series_id")
+        lines.repartitionByRange("series_id", "line_no")
         .sortWithinPartitions("series_id", "line_no")
         .select("series_id", "line")
         .write.mode("overwrite")
