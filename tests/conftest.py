@@ -3,15 +3,14 @@ import tempfile
 
 import pytest
 
-from tickwise.session import CHECKPOINT_CONF, build_local_session
+from tickwise.session import build_local_session, checkpoint_root_set
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_local_session(cores=4, extra={"spark.sql.shuffle.partitions": "8"})
-    if not session.conf.get(CHECKPOINT_CONF, None):
+    if not checkpoint_root_set(session):
         folder = tempfile.mkdtemp(prefix="tickwise-test-")
-        session.conf.set(CHECKPOINT_CONF, folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

@@ -50,18 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). A
     local session without one gets a new temporary folder, which is then set
-    as its checkpoint dir; a cluster session without one is an error, because
+    as its context's checkpoint dir (the setting itself is fixed once the
+    session runs); a cluster session without one is an error, because
     a machine-local folder would not be visible to executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tickwise-")
-        spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -70,3 +69,10 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of one
     job. The path is not created; writers create it."""
     return os.path.join(checkpoint_root(spark), "tickwise", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint_root_set(spark: SparkSession) -> bool:
+    """Whether the session already names a checkpoint folder."""
+    if spark.conf.get(CHECKPOINT_CONF, None):
+        return True
+    return spark.sparkContext.getCheckpointDir() is not None
