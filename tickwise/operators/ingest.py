@@ -4,8 +4,8 @@ The steps, each usable on its own:
 
 * :func:`unnest_pairs` - one row per ``[ms, value]`` pair of each array;
 * :func:`align_metrics` - price, cap and volume points of a payload matched on
-  the exact millisecond (an inner equi-join, so a timestamp missing from any
-  array disappears and repeats multiply);
+  the exact millisecond (the rows of an inner equi-join, so a timestamp
+  missing from any array disappears and repeats multiply);
 * :func:`payload_rows` - the aligned rows as UTC bars, with the payload's
   series, sequence number and pair positions;
 * :func:`payload_marks` / :func:`keep_newer` - a payload keeps only rows
@@ -15,8 +15,8 @@ The steps, each usable on its own:
 * :func:`dedupe_keep_last` - one row per (series, time): the highest payload
   sequence, then the highest array positions.
 
-All joins are equi-joins on fine-grained keys ``(payload_id, ms)`` or on the
-series key against a per-series summary; adaptive execution broadcasts the
+Alignment is one hash aggregate on ``(payload_id, ms)``; the joins are
+equi-joins of the series key against a per-series summary; adaptive execution broadcasts the
 summary when its measured size allows and splits skewed partitions otherwise.
 """
 
@@ -39,7 +39,11 @@ def valid_payloads(payloads: DataFrame) -> DataFrame:
     return distinct_payloads(payloads).filter(has_all_arrays())
 
 
-def _explode_array(payloads: DataFrame, metric: str, ids: Sequence[str]) -> DataFrame:
+_PAIRS = "array<array<double>>"
+
+
+def explode_array(payloads: DataFrame, metric: str, ids: Sequence[str]) -> DataFrame:
+    """One row per pair of one array: ``(*ids, metric, pos, ts_ms, value)``."""
     array = ARRAYS[metric]
     exploded = payloads.select(*ids, F.posexplode(array).alias("pos", "pair"))
     return exploded.select(
@@ -51,40 +55,73 @@ def _explode_array(payloads: DataFrame, metric: str, ids: Sequence[str]) -> Data
     )
 
 
+def _tag(metric: str):
+    def tag(pair, i):
+        return F.struct(F.lit(metric).alias("metric"), i.alias("pos"), pair.alias("pair"))
+
+    return tag
+
+
 def unnest_pairs(payloads: DataFrame, ids: Sequence[str] = ("payload_id", "series_id")) -> DataFrame:
     """One row per pair of each of the three arrays:
-    ``(*ids, metric, pos, ts_ms, value)``. Empty arrays give no rows."""
-    parts = [_explode_array(payloads, m, ids) for m in ARRAYS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ``(*ids, metric, pos, ts_ms, value)``. Empty or NULL arrays give no rows.
+
+    The three arrays are tagged and unnested in one generator, so each payload
+    is read (and, for raw responses, decoded) once. The generator is the outer
+    form followed by a filter on its output: an inner generator would make
+    the optimizer add a non-empty-array filter below it, and that filter
+    would repeat the array expressions.
+    """
+    tagged = F.concat(
+        *[
+            F.transform(F.coalesce(F.col(array), F.array().cast(_PAIRS)), _tag(metric))
+            for metric, array in ARRAYS.items()
+        ]
+    )
+    exploded = payloads.select(*ids, F.inline_outer(tagged)).filter(F.col("metric").isNotNull())
+    return exploded.select(
+        *ids,
+        "metric",
+        F.col("pos").cast("int").alias("pos"),
+        F.try_element_at("pair", F.lit(1)).cast("long").alias("ts_ms"),
+        F.try_element_at("pair", F.lit(2)).alias("value"),
+    )
 
 
 def align_metrics(payloads: DataFrame, ids: Sequence[str] = ("payload_id",), id_key: str = "payload_id") -> DataFrame:
     """Match every price pair with every cap and volume pair of the same
-    payload carrying exactly the same millisecond.
+    payload carrying exactly the same millisecond: the rows of an inner
+    equi-join of the three arrays on ``(id_key, ms)``, so a millisecond
+    missing from any array disappears and repeats multiply.
 
     Output: ``(*ids, ts_ms, price_usd, market_cap_usd, total_volume_usd,
-    pos_price, pos_cap, pos_volume)``. ``ids`` are carried from the prices side
-    and must include ``id_key``, the payload identity.
+    pos_price, pos_cap, pos_volume)``. ``ids`` must include ``id_key``, the
+    payload identity; the others are constant within a payload.
+
+    The payloads are read (and raw responses decoded) once: the three arrays
+    are unnested together, and one hash aggregate per ``(id_key, ms)``, with
+    partial aggregation, gathers each array's ``(pos, value)`` entries at that
+    millisecond. Unnesting the three lists then yields exactly the join's
+    rows. A group holds the points of one fetched response at one
+    millisecond, a handful at most.
     """
     ids = list(ids)
-
-    def side(metric: str, carry: Sequence[str]) -> DataFrame:
-        part = _explode_array(payloads, metric, carry)
-        return part.select(
-            *carry,
-            "ts_ms",
-            F.col("value").alias(VALUE_OF[metric]),
-            F.col("pos").alias(POS_COLUMNS[metric]),
-        )
-
-    prices = side("price", ids)
-    caps = side("market_cap", [id_key])
-    volumes = side("total_volume", [id_key])
-    joined = prices.join(caps, [id_key, "ts_ms"], "inner").join(volumes, [id_key, "ts_ms"], "inner")
-    return joined.select(*ids, "ts_ms", *VALUE_COLUMNS, "pos_price", "pos_cap", "pos_volume")
+    carried = [c for c in ids if c != id_key]
+    points = unnest_pairs(payloads, ids).filter(F.col("ts_ms").isNotNull())
+    entry = F.struct("pos", "value")
+    at_ms = points.groupBy(id_key, "ts_ms").agg(
+        *[F.any_value(c).alias(c) for c in carried],
+        *[F.collect_list(F.when(F.col("metric") == m, entry)).alias(f"_{m}") for m in ARRAYS],
+    )
+    rows = at_ms
+    for m in ARRAYS:
+        rows = rows.withColumn(f"_{m}", F.explode(f"_{m}"))
+    return rows.select(
+        *ids,
+        "ts_ms",
+        *[F.col(f"_{m}.value").alias(VALUE_OF[m]) for m in ARRAYS],
+        *[F.col(f"_{m}.pos").alias(POS_COLUMNS[m]) for m in ARRAYS],
+    )
 
 
 def payload_rows(payloads: DataFrame) -> DataFrame:

@@ -242,7 +242,7 @@ def payload_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = ing.valid_payloads(_payloads(spark, data_dir))
-    pairs = ing._explode_array(valid, "price", ["payload_id"])
+    pairs = ing.explode_array(valid, "price", ["payload_id"])
     return pairs.select("payload_id", "pos", F.timestamp_millis("ts_ms").alias("datetime"))
 
 
