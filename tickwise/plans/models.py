@@ -21,13 +21,7 @@ from tickwise.operators.features import FEATURE_COLUMNS
 from tickwise.operators.series import latest_rows
 from tickwise.operators.splits import Split
 from tickwise.plans.training import features_of, training_rows
-from tickwise.session import checkpoint_root, scratch_dir
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and read back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tickwise.session import checkpointed, scratch_dir
 
 
 def prepared_split(spark: SparkSession, data_dir: str) -> Split:

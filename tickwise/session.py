@@ -15,7 +15,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -76,3 +76,14 @@ def checkpoint_root_set(spark: SparkSession) -> bool:
     if spark.conf.get(CHECKPOINT_CONF, None):
         return True
     return spark.sparkContext.getCheckpointDir() is not None
+
+
+def checkpointed(df: DataFrame, purpose: str = "checkpoint") -> DataFrame:
+    """``df`` written as Parquet to a fresh folder under the session's
+    checkpoint folder and read back: a reliable copy that cuts the lineage,
+    so later branches and retries read it instead of recomputing it. Unlike
+    ``Dataset.checkpoint``, which computes its input once to materialise it
+    and again to write it, this computes the input once."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
