@@ -19,14 +19,20 @@ from tickwise.models import pipeline as mp
 from tickwise.operators import metrics as m
 from tickwise.operators.features import FEATURE_COLUMNS
 from tickwise.operators.series import latest_rows
+from tickwise.operators import splits
 from tickwise.operators.splits import Split
-from tickwise.plans.training import features_of, training_rows
+from tickwise.plans.training import features_of
 from tickwise.session import checkpointed, scratch_dir
 
 
 def prepared_split(spark: SparkSession, data_dir: str) -> Split:
-    split = training_rows(spark, data_dir)
-    return Split(rows=checkpointed(split.rows), rejected=split.rejected)
+    """The chronological split of every series' training window, written to
+    the checkpoint folder. The feature table is written first: the window
+    cut-off, the split sizes and the row positions each read it, and reading
+    a copy is cheaper than recomputing its windows for each of them."""
+    features = checkpointed(features_of(spark, data_dir), "feature-table")
+    split = splits.training_rows(features)
+    return Split(rows=checkpointed(split.rows, "training-rows"), rejected=split.rejected)
 
 
 def _train(rows: DataFrame) -> DataFrame:
