@@ -17,7 +17,7 @@ from tickwise.operators import ingest as ing
 from tickwise.plans.features import bars_of
 from tickwise.plans.ingest import _ROWS
 from tickwise.schemas import HISTORY_CSV_SCHEMA, VALUE_COLUMNS
-from tickwise.session import scratch_dir
+from tickwise.session import checkpointed, scratch_dir
 from tickwise.sources import csv_history as csvh
 from tickwise.sources.payloads import read_chart_payloads
 from tickwise.sources.store import write_history
@@ -145,7 +145,10 @@ def run_csv_incremental_ingest(lines: DataFrame, payloads: DataFrame, out_dir: s
     imported = csvh.import_csv_lines(lines)
     history = imported.bars
     parsed = payloads_to_bars_job(payloads)
-    kept = ing.new_rows_after_marks(parsed.rows, history)
+    # The kept payload rows (only points newer than each series' history) are
+    # written once: the merge, the export and the final new-row flags all read
+    # them, and recomputing them means decoding payloads and marks again.
+    kept = checkpointed(ing.new_rows_after_marks(parsed.rows, history), "csv-kept-rows")
     merged = ing.merge_new_rows(history, kept)
     summary = ing.ingest_summary(history, kept)
     exported = csvh.export_csv_lines(merged.select("series_id", "datetime", *VALUE_COLUMNS))
