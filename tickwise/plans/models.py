@@ -21,7 +21,7 @@ from tickwise.operators.features import FEATURE_COLUMNS
 from tickwise.operators.series import latest_rows
 from tickwise.operators import splits
 from tickwise.operators.splits import Split
-from tickwise.plans.training import features_of
+from tickwise.plans.training import features_of, stored_features
 from tickwise.session import checkpointed, scratch_dir
 
 
@@ -30,8 +30,7 @@ def prepared_split(spark: SparkSession, data_dir: str) -> Split:
     the checkpoint folder. The feature table is written first: the window
     cut-off, the split sizes and the row positions each read it, and reading
     a copy is cheaper than recomputing its windows for each of them."""
-    features = checkpointed(features_of(spark, data_dir), "feature-table")
-    split = splits.training_rows(features)
+    split = splits.training_rows(stored_features(spark, data_dir))
     return Split(rows=checkpointed(split.rows, "training-rows"), rejected=split.rejected)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import features as feat
 from tickwise.operators import splits
 from tickwise.plans.features import FEATURE_TABLE_SQL, bars_of
+from tickwise.session import checkpointed
 
 _WINDOW = f"""
 WITH f AS ({FEATURE_TABLE_SQL}),
@@ -60,24 +61,32 @@ def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_table(bars_of(spark, data_dir))
 
 
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written once to the checkpoint folder. The window
+    and split jobs read it in several branches (the latest time per series,
+    the join back, sizes, row positions); a copy spares recomputing the
+    indicator windows for each."""
+    return checkpointed(features_of(spark, data_dir), "feature-table")
+
+
 def training_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    window = splits.training_window(features_of(spark, data_dir))
+    window = splits.training_window(stored_features(spark, data_dir))
     return window.select("series_id", "datetime", "direction", "window_start")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    window = splits.training_window(features_of(spark, data_dir))
+    window = splits.training_window(stored_features(spark, data_dir))
     return window.select("series_id", "datetime", splits.feature_vector().alias("features"), "direction")
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    window = splits.training_window(features_of(spark, data_dir))
+    window = splits.training_window(stored_features(spark, data_dir))
     sizes = splits.split_sizes(window)
     return sizes.select("series_id", "window_start", "latest", "window_rows", "train_size", "test_size")
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    window = splits.training_window(features_of(spark, data_dir)).select(
+    window = splits.training_window(stored_features(spark, data_dir)).select(
         "series_id", "datetime", "window_start", "latest"
     )
     return splits.chronological_split(window).rows.select("series_id", "datetime", "split")
@@ -85,5 +94,5 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, data_dir: str) -> splits.Split:
     """Split training rows (inputs, label, keys) of the stored bars."""
-    return splits.training_rows(features_of(spark, data_dir))
+    return splits.training_rows(stored_features(spark, data_dir))
 
