@@ -117,3 +117,30 @@ def test_later_payloads_are_marked_by_earlier_ones(spark):
     got = sorted((r.payload_id, r.datetime.day) for r in kept.collect())
     assert got == [(1, 1), (1, 5), (2, 6)]
     assert kept.filter(F.col("payload_id") == 2).count() == 1
+
+
+def test_payload_marks_across_sequence_blocks(spark):
+    block = ing.SEQ_BLOCK
+    # (payload_id, series_id, payload_seq, latest row day)
+    summary = [
+        (1, "a:usd", 0, 5),
+        (2, "a:usd", block - 1, 3),
+        (3, "a:usd", block, 9),
+        (4, "a:usd", block, 2),
+        (5, "a:usd", block + 1, 4),
+        (6, "a:usd", 2 * block - 1, 1),
+        (7, "a:usd", 2 * block, 6),
+        (8, "a:usd", 5 * block + 7, 12),
+        (9, "b:usd", 3, 7),
+        (10, "b:usd", 3 * block, 8),
+    ]
+    rows = spark.createDataFrame(
+        [(pid, sid, seq, dt.datetime(2024, 1, day)) for pid, sid, seq, day in summary],
+        "payload_id long, series_id string, payload_seq long, datetime timestamp",
+    )
+    stored = spark.createDataFrame([("b:usd", dt.datetime(2024, 1, 10))], "series_id string, mark timestamp")
+    got = {r.payload_id: r.payload_mark for r in ing.payload_marks(rows, stored).collect()}
+    for pid, sid, seq, _ in summary:
+        earlier = [day for p, s, q, day in summary if s == sid and q < seq]
+        want = max(earlier + ([10] if sid == "b:usd" else []), default=None)
+        assert (got[pid].day if got[pid] else None) == want, pid

@@ -183,10 +183,11 @@ def payload_marks(
     """
     keys = list(keys)
     per_payload = rows.groupBy(*keys, payload_key, order_col).agg(F.max("datetime").alias("_payload_max"))
-    w = Window.partitionBy(*keys).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     if dict(per_payload.dtypes)[order_col] in ("timestamp", "timestamp_ntz"):
         w = Window.partitionBy(*keys).orderBy(order_col, payload_key).rowsBetween(Window.unboundedPreceding, -1)
-    running = per_payload.withColumn("_earlier", F.max("_payload_max").over(w))
+        running = per_payload.withColumn("_earlier", F.max("_payload_max").over(w))
+    else:
+        running = _earlier_in_blocks(per_payload, keys, order_col)
     with_stored = running.join(marks, keys, "left")
     return with_stored.select(
         payload_key,
@@ -194,6 +195,32 @@ def payload_marks(
     )
 
 
+# Consecutive sequence numbers per block of the running payload maximum.
+SEQ_BLOCK = 4096
+
+
+def _earlier_in_blocks(per_payload: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Add ``_earlier``: the greatest ``_payload_max`` among the series'
+    payloads with a strictly lower ``order_col``.
+
+    Sequence numbers are cut into blocks of SEQ_BLOCK consecutive values, so a
+    series with very many payloads is not ordered in one task: the maximum of
+    every earlier block comes from a hash aggregate and a running maximum over
+    one row per block, the rest from a running maximum inside the payload's
+    own block.
+    """
+    blocked = per_payload.withColumn("_blk", F.floor(F.col(order_col) / F.lit(SEQ_BLOCK)).cast("long"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    running = blocked.withColumn("_in_block", F.max("_payload_max").over(inside))
+    per_block = blocked.groupBy(*keys, "_blk").agg(F.max("_payload_max").alias("_block_max"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_block.select(*keys, "_blk", F.max("_block_max").over(before).alias("_prior_blocks"))
+    joined = running.join(prior, [*keys, "_blk"], "inner")
+    return joined.withColumn("_earlier", F.greatest("_in_block", "_prior_blocks")).drop(
+        "_blk", "_in_block", "_prior_blocks"
+    )
+
+
 def keep_newer(rows: DataFrame, marks: DataFrame, payload_key: str = "payload_id") -> DataFrame:
     """Rows strictly later than their payload's mark (no mark keeps all)."""
     joined = rows.join(marks, payload_key, "left")
