@@ -38,7 +38,7 @@ NEVER = 1 << 31
 
 #: Steps and words remembered by a process before it starts afresh.
 STEPS = 500_000
-WORDS = 300_000
+WORDS = 400_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -53,7 +53,10 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks), default=1)
+        self.reach: dict[bytes, int] = {}  # length of the longest token by its first three bytes
+        for token in ranks:
+            if len(token) > 2:
+                self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
         self.halves = functools.cache(self._halves)
         self.edge = functools.cache(self._edge)
         self.formed = {token: rank for token, rank in ranks.items() if len(token) == 1 or self.halves(token)}
@@ -104,30 +107,30 @@ class Transducer:
         """Token ids of one piece; a piece that is a token has its id."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        formed, steps = self.formed, self.steps
+        formed, steps, reach = self.formed.get, self.steps.get, self.reach.get
         size = len(piece)
         out: list[int] = []
         starts: list[int] = []
-        dead: set[int] = set()  # ends from which no path leads on
-        start, end = 0, min(size, self.longest)
+        dead: set[int] = set()  # starts from which no path leads on
+        start, before = 0, -1
+        end = reach(piece[:3], 2)
         while start < size:
-            before = out[-1] if out else -1
             while end > start:
-                token = formed.get(piece[start:end])
-                if token is not None and end not in dead:
-                    key = before << 32 | token
-                    fits = before < 0 or steps.get(key)
-                    if fits or fits is None and self._step(key):
+                token = formed(piece[start:end])
+                if token is not None and (before < 0 or steps(key := before << 32 | token) or key not in self.steps and self._step(key)):
+                    if not dead or min(end, size) not in dead:
                         break
                 end -= 1
             else:
                 dead.add(start)
                 end, start = start - 1, starts.pop()
                 out.pop()
+                before = out[-1] if out else -1
                 continue
             out.append(token)
             starts.append(start)
-            start, end = end, min(size, end + self.longest)
+            start, before = min(end, size), token
+            end = start + reach(piece[start : start + 3], 2)
         return out
 
 
@@ -185,8 +188,8 @@ def stream_text(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
     """Text of a stream of token ids, as soon as its characters are complete.
     Bytes that are no UTF-8 become U+FFFD."""
     machine = codecs.getincrementaldecoder("utf-8")("replace")
-    ids = iter(ids)
-    while block := b"".join(tokens[x] for x in itertools.islice(ids, 4096)):
+    ids = map(tokens.__getitem__, ids)
+    while block := b"".join(itertools.islice(ids, 4096)):
         yield machine.decode(block)
     yield machine.decode(b"", final=True)
 
@@ -197,14 +200,10 @@ def decoder(spark: SparkSession, ranks_path: str) -> Callable[[Column | str], Co
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        flat, known = ids.flatten().to_pylist(), tokens.value
-        out, at = [], 0
-        for length in ids.value_lengths():
-            if length.is_valid:
-                out.append("".join(stream_text(flat[at : at + length.as_py()], known)))
-                at += length.as_py()
-            else:
-                out.append(None)
+        known = tokens.value
+        out = []
+        for row in ids:
+            out.append("".join(stream_text(row.values.to_numpy().tolist(), known)) if row.is_valid else None)
         return pa.array(out, pa.string())
 
     return decode

@@ -15,7 +15,7 @@ from tickwise.llm.line_dedup import drop_repeated_lines
 from tickwise.llm.near_dedup import near_duplicates
 from tickwise.llm.paragraph_dedup import repeated_paragraphs
 from tickwise.llm.quality import fit_quality
-from tickwise.llm.token_lengths import length_report
+from tickwise.llm.token_lengths import length_report, token_counter
 from tickwise.llm.toxicity import fit_toxicity
 from tickwise.sources.tables import read_table
 
@@ -39,8 +39,8 @@ def _scored(docs: DataFrame, score: Column, least: float) -> DataFrame:
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens within every context limit; one row per length."""
-    encode = bpe.encoder(spark, ranks_path())
-    return length_report(read_table(spark, data_dir, "documents").select("text"), F.size(encode("text")))
+    count = token_counter(spark, ranks_path())
+    return length_report(read_table(spark, data_dir, "documents").select("text"), count("text"))
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,34 @@ cut at the limit. Running sums over the histogram give all answers at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import pyarrow as pa
+import tiktoken
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwise.llm.bpe import PATTERN, load_ranks
 from tickwise.session import checkpointed
 
 #: Lengths whose running sums one task computes.
 RANGE = 4096
 
 
+def token_counter(spark: SparkSession, ranks_path: str, pattern: str = PATTERN) -> Callable[[Column | str], Column]:
+    """A function that maps a text column to its number of tokens under the
+    ranks of a byte-level vocabulary, without special tokens. Null and empty
+    texts have none."""
+    ranks = spark.sparkContext.broadcast(load_ranks(ranks_path))
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
+        return pa.array([len(encoding.encode_ordinary(text.as_py() or "")) for text in texts], pa.int64())
+
+    return count
+
+
 def length_report(docs: DataFrame, n_tokens: Column) -> DataFrame:
     """One row for every length that occurs among ``docs``, taken as a context
     limit: ``context_limit``, ``n_docs`` of exactly that length, ``docs_within``
