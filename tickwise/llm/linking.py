@@ -7,13 +7,13 @@ without any. Items that agree in a band meet in its bucket. A bucket may hold
 a large share of all items, so its pairs are never listed. Instead
 
 1. every member is paired with the bucket's smallest item only; pairs whose
-   sketches look similar enough are confirmed on full sets, and the links join
-   into components;
-2. pairs that looked similar enough, linked or not, also join into *families*.
-   Within a family, members of different components are compared on full sets
-   in blocks of bounded size;
-3. in buckets that hold several families, members of different families are
-   compared by their sketches, again in blocks, and promising pairs confirmed.
+   sketches look similar enough join into *families*, and those confirmed on
+   full sets into *components*;
+2. in buckets that still hold several families, members of different families
+   are compared by their sketches in blocks of bounded size, and families that
+   look similar enough join;
+3. within a family, members of different components are compared on full sets,
+   again in blocks.
 
 Members of one component need no further comparison, since a link between them
 changes nothing. So the components equal those of all pairs of each bucket.
@@ -159,34 +159,47 @@ def _unlike(family: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _across_families(members: DataFrame, estimate: Estimate, least: float) -> DataFrame:
-    """Pairs (a, b) of different families within buckets, estimated at
-    ``least`` or more. ``members`` has band, key, blocks, item, family, size,
-    sketch. Most buckets are tiny, so a task walks through many in turn."""
+    """Edges (node, near) that join all families with members in one bucket
+    estimated at ``least`` or more; a family that is joined already gives no
+    further edge in a block. ``members`` has band, key, blocks, item, family,
+    size, sketch. Most buckets are tiny, so a task walks through many in turn."""
     cell = ["band", "key", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in itertools.chain(batches, [None]):
-            table = pa.Table.from_batches([x for x in (rest, batch) if x is not None])
-            if table.num_rows == 0:
+            waiting = [x for x in (rest, batch) if x is not None and x.num_rows]
+            if not waiting:
                 continue
-            table = table.combine_chunks()
+            table = pa.Table.from_batches(waiting).combine_chunks()
             keys = [table[c].to_numpy() for c in cell]
             edges = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
             edges = np.concatenate([[0], edges, [table.num_rows] if batch is None else []]).astype(np.int64)
             rest = table.slice(edges[-1]).combine_chunks().to_batches()[0] if batch is not None else None
-            item, family, part, size = (table[c].to_numpy() for c in ("item", "family", "part", "size"))
+            family, part, size = (table[c].to_numpy() for c in ("family", "part", "size"))
             sketches = _matrix(table["sketch"].combine_chunks())
             for a, b in zip(edges[:-1], edges[1:]):
                 left, right = _unlike(family[a:b], part[a:b])
+                joined = {}
                 for k in range(0, len(left), 100_000):
                     x, y = a + left[k : k + 100_000], a + right[k : k + 100_000]
                     near = estimate(sketches[x], sketches[y], size[x], size[y]) >= least
-                    x, y = item[x[near]], item[y[near]]
-                    if len(x):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
+                    found = [pair for pair in zip(family[x[near]], family[y[near]]) if _join(joined, *pair)]
+                    if found:
+                        yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["node", "near"])
 
-    return _dealt(members).repartition(*cell).sortWithinPartitions(*cell).mapInArrow(compare, "a bigint, b bigint").distinct()
+    return _dealt(members).repartition(*cell).sortWithinPartitions(*cell).mapInArrow(compare, "node bigint, near bigint").distinct()
+
+
+def _join(joined: dict[int, int], a: int, b: int) -> bool:
+    """Join two sets of a forest; whether they were apart."""
+    while a in joined:
+        a = joined[a]
+    while b in joined:
+        b = joined[b]
+    if a != b:
+        joined[max(a, b)] = min(a, b)
+    return a != b
 
 
 def linked_components(
@@ -214,32 +227,9 @@ def linked_components(
     pairs = bands.join(buckets, ["band", "key"]).filter("item != hub").select(F.col("item").alias("a"), F.col("hub").alias("b")).distinct()
     pairs = checkpointed(_estimated(pairs, items, estimate, least), "candidates")
 
-    def texts(wanted: DataFrame) -> DataFrame:
-        return checkpointed(texts_of(wanted), "candidate-texts")
-
-    def ends(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.col("a").alias("item")).union(pairs.select("b")).distinct()
-
-    similar = texts(ends(pairs))
-    links = checkpointed(_confirmed(pairs, similar, word_bytes, width, percent), "links")
-    component = connected_components(links).withColumnRenamed("node", "item")
-    family = connected_components(pairs.toDF("node", "near")).toDF("item", "family")
-    placed = checkpointed(
-        family.join(component, "item", "left").withColumn("component", F.coalesce("component", "item")), "families"
-    )
-
-    split = (
-        placed.join(items.select("item", "size"), "item")
-        .groupBy("family")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-        .filter("low != high")
-        .select("family", "blocks")
-    )
-    members = placed.join(split, "family").join(similar, "item")
-    links = links.unionByName(checkpointed(_within_families(members, word_bytes, width, percent), "links"))
-
+    family = checkpointed(connected_components(pairs.toDF("node", "near")), "families")
     members = bands.join(buckets.filter("members > 2").select("band", "key"), ["band", "key"]).join(
-        family, "item", "left"
+        family.toDF("item", "family"), "item", "left"
     ).withColumn("family", F.coalesce("family", "item"))
     mixed = (
         members.groupBy("band", "key")
@@ -247,12 +237,30 @@ def linked_components(
         .filter("low != high")
         .select("band", "key", "blocks")
     )
-    rest = checkpointed(
-        _across_families(members.join(mixed, ["band", "key"]).join(items, "item"), estimate, least), "candidates"
+    more = checkpointed(
+        _across_families(members.join(mixed, ["band", "key"]).join(items, "item"), estimate, least), "joined-families"
+    )
+    if not more.isEmpty():
+        family = checkpointed(connected_components(family.toDF("node", "near").unionByName(more)), "families")
+
+    texts = checkpointed(texts_of(family.select(F.col("node").alias("item"))), "candidate-texts")
+    links = checkpointed(_confirmed(pairs, texts, word_bytes, width, percent), "links")
+    component = connected_components(links)
+    placed = checkpointed(
+        family.toDF("item", "family")
+        .join(component.toDF("item", "component"), "item", "left")
+        .withColumn("component", F.coalesce("component", "item"))
+        .join(items.select("item", "size"), "item"),
+        "placed",
+    )
+    split = (
+        placed.groupBy("family")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+        .filter("low != high")
+        .select("family", "blocks")
     )
-    if not rest.isEmpty():
-        links = links.unionByName(_confirmed(rest, texts(ends(rest)), word_bytes, width, percent))
-    return connected_components(links).withColumnRenamed("node", "item")
+    rest = _within_families(placed.join(split, "family").join(texts, "item"), word_bytes, width, percent)
+    return connected_components(links.unionByName(rest)).withColumnRenamed("node", "item")
 
 
 def similar_groups(
