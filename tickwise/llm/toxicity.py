@@ -30,8 +30,9 @@ LOOKALIKES = {
 }
 
 #: Log-probabilities of the channel: a letter written as itself, as a lookalike,
-#: and a run of one letter meant once or twice.
-PLAIN, LOOKALIKE, REPEATED = math.log(0.9), math.log(0.05), math.log(0.5)
+#: a digit or sign inside a word meant as such, and a run of one letter meant
+#: once or twice.
+PLAIN, LOOKALIKE, LITERAL, REPEATED = math.log(0.9), math.log(0.05), math.log(0.001), math.log(0.5)
 
 #: Lengths of word beginnings that may mark a text.
 BEGINNINGS = range(3, 9)
@@ -83,7 +84,7 @@ def restore(token: str, model: np.ndarray) -> str:
     best = {(0, 0): (0.0, "")}
     for char, run in itertools.groupby(token):
         length = len(list(run))
-        letters = [(x, LOOKALIKE) for x in LOOKALIKES.get(char, "")] + [(char, PLAIN if char.isalpha() else LOOKALIKE)]
+        letters = [(x, LOOKALIKE) for x in LOOKALIKES.get(char, "")] + [(char, PLAIN if char.isalpha() else LITERAL)]
         following: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in best.items():
             for letter, cost in letters:
