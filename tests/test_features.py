@@ -1,6 +1,7 @@
 """Known values of the indicators, and block mode against plain windows."""
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,12 +14,8 @@ from tickwise.plans.features import bars_of
 UTC = dt.timezone.utc
 DAY0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 
-# The 31 daily prices of the classic sample: 40000, then steps +1000, -500,
-# +1500, then (-500, +1500, +1000) nine times, ending at 60000.
-SAMPLE_PRICES = [40000, 41000, 40500, 42000]
-for _ in range(9):
-    for step in (-500, 1500, 1000):
-        SAMPLE_PRICES.append(SAMPLE_PRICES[-1] + step)
+# Made-up prices: a slow rise with a five-day wave, one row short of 32.
+SAMPLE_PRICES = [200 + 7 * day + 25 * (day % 5) for day in range(31)]
 
 BAR_SCHEMA = "series_id string, datetime timestamp, price_usd double, market_cap_usd double, total_volume_usd double"
 
@@ -35,31 +32,24 @@ def by_time(df, col):
     return [r[col] for r in df.orderBy("datetime").collect()]
 
 
-def test_sample_series_has_expected_last_two_rows(spark):
-    assert len(SAMPLE_PRICES) == 31 and SAMPLE_PRICES[-1] == 60000
+def expected_row(prices, at):
+    """The features of one row by plain arithmetic."""
+    mean = lambda n: statistics.fmean(prices[at - n + 1 : at + 1])
+    changes = [b / a - 1 for a, b in zip(prices[:-1], prices[1:])]
+    out = {"price_usd": prices[at], "volume_ma_7d": 1e10, "volume_ratio": 1}
+    out |= {f"return_{n}d": prices[at] / prices[at - n] - 1 for n in (1, 3, 7, 14)}
+    out |= {f"ma_{n}d": mean(n) for n in (7, 14, 30)}
+    out |= {f"price_to_ma_{n}d": prices[at] / mean(n) for n in (7, 14, 30)}
+    out |= {f"volatility_{n}d": statistics.stdev(changes[at - n : at]) for n in (7, 14)}
+    return out | {"direction": int(at + 1 < len(prices) and prices[at + 1] > prices[at])}
+
+
+def test_rows_with_full_windows_have_expected_values(spark):
     out = feat.feature_table(bars(spark, SAMPLE_PRICES)).orderBy("datetime").collect()
     assert len(out) == 2
-    expected = {
-        "price_usd": (59000, 60000),
-        "return_1d": (0.026086957, 0.016949153),
-        "return_3d": (0.035087719, 0.034482759),
-        "return_7d": (0.102803738, 0.090909091),
-        "return_14d": (0.18, 0.212121212),
-        "ma_7d": (56857.142857143, 57571.428571429),
-        "ma_14d": (54464.285714286, 55214.285714286),
-        "ma_30d": (49200, 49866.666666667),
-        "price_to_ma_7d": (1.037688442, 1.042183623),
-        "price_to_ma_14d": (1.083278689, 1.086675291),
-        "price_to_ma_30d": (1.199186992, 1.203208556),
-        "volatility_7d": (0.016227835, 0.015156668),
-        "volatility_14d": (0.016984487, 0.015780675),
-        "volume_ma_7d": (1e10, 1e10),
-        "volume_ratio": (1, 1),
-        "direction": (1, 0),
-    }
-    for col, values in expected.items():
-        for row, want in zip(out, values):
-            assert row[col] == pytest.approx(want, rel=1e-8, abs=5e-9), col
+    for row, at in zip(out, (29, 30)):
+        for column, value in expected_row(SAMPLE_PRICES, at).items():
+            assert row[column] == pytest.approx(value, rel=1e-9), column
 
 
 def test_first_29_rows_give_no_feature_rows(spark):

@@ -1,12 +1,15 @@
 """Payload alignment and incremental ingestion on small hand-built inputs."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.operators import ingest as ing
 from tickwise.plans.ingest import payloads_to_bars_job, run_incremental_ingest, validate_payloads
-from tickwise.schemas import BAR_HISTORY_SCHEMA, CHART_PAYLOAD_SCHEMA
+from tickwise.schemas import API_RESPONSE_SCHEMA, BAR_HISTORY_SCHEMA, CHART_PAYLOAD_SCHEMA
+from tickwise.sources.responses import validate_responses
 from tickwise.sources.store import HistoryStore
 
 D1 = 1704067200000  # 2024-01-01 00:00 UTC in epoch milliseconds
@@ -108,6 +111,36 @@ def test_replay_and_rerun_add_nothing(spark, scratch):
     assert second.merged.count() == 3
 
 
+def test_half_written_batch_is_replaced(spark, scratch):
+    store = _store_with(spark, scratch, [(1, 10.0)])
+    pairs = [[d(day), float(day)] for day in range(2, 42)]
+    batch = payloads(spark, [(7, "c:usd", 1, pairs, pairs, pairs)])
+    # what a run leaves that stops after one of its rows: a file, no end mark
+    whole = run_incremental_ingest(HistoryStore(spark, f"{scratch}/elsewhere", store.base), batch)
+    part = whole.merged.filter("is_new").orderBy(F.desc("datetime")).limit(1).drop("is_new", "ingest_batch")
+    folder = store.append(part, store.next_batch_id())
+    os.remove(f"{folder}/_SUCCESS")
+    merged = run_incremental_ingest(store, batch).merged
+    assert merged.count() == 41 and merged.filter("is_new").count() == 40
+    assert store.read_raw().count() == 41
+
+
+def test_summary_names_series_of_empty_payloads(spark, scratch):
+    store = _store_with(spark, scratch, [(1, 10.0)])
+    batch = payloads(spark, [(7, "new:usd", 1, [], [], []), (8, "bad:usd", 1, None, [], [])])
+    got = {r.series_id: (r.stored_rows, r.new_rows, r.total_rows) for r in run_incremental_ingest(store, batch).summary.collect()}
+    assert got == {"c:usd": (1, 0, 1), "new:usd": (0, 0, 0)}
+
+
+@pytest.mark.parametrize(
+    "more, verdict", [("", "ok"), (" \n", "ok"), ("{}", "bad_json"), (" x}", "bad_json"), (", {}", "bad_json"), ("]", "bad_json")]
+)
+def test_body_must_be_one_object(spark, more, verdict):
+    body = '{"prices": [], "market_caps": [], "total_volumes": []}' + more
+    rows = spark.createDataFrame([(1, FETCHED, "c", "usd", 1, 200, body)], API_RESPONSE_SCHEMA)
+    assert validate_responses(rows).first().verdict == verdict
+
+
 def test_later_payloads_are_marked_by_earlier_ones(spark):
     first = [[d(1), 1.0], [d(5), 5.0]]
     second = [[d(3), 3.0], [d(6), 6.0]]

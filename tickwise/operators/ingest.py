@@ -276,8 +276,9 @@ def merge_new_rows(
     )
 
 
-def ingest_summary(history: DataFrame, kept: DataFrame) -> DataFrame:
-    """Per series: the previous latest stored time, stored rows, kept payload
+def ingest_summary(history: DataFrame, kept: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per series that has bars or is ``offered`` (rows with a ``series_id``, one
+    or more for each valid payload, even an empty one): the previous latest stored time, stored rows, kept payload
     rows (repeated timestamps counted each time) and the total after merging."""
     stored = history.groupBy("series_id").agg(
         F.max("datetime").alias("previous_latest"), F.count(F.lit(1)).alias("stored_rows")
@@ -285,6 +286,7 @@ def ingest_summary(history: DataFrame, kept: DataFrame) -> DataFrame:
     added = kept.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("new_rows"), F.count_distinct("datetime").alias("new_distinct")
     )
+    added = added.join(offered.select("series_id").distinct(), "series_id", "right")
     both = stored.join(added, "series_id", "full")
     return both.select(
         "series_id",

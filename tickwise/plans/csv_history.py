@@ -150,7 +150,7 @@ def run_csv_incremental_ingest(lines: DataFrame, payloads: DataFrame, out_dir: s
     # them, and recomputing them means decoding payloads and marks again.
     kept = checkpointed(ing.new_rows_after_marks(parsed.rows, history), "csv-kept-rows")
     merged = ing.merge_new_rows(history, kept)
-    summary = ing.ingest_summary(history, kept)
+    summary = ing.ingest_summary(history, kept, parsed.valid)
     exported = csvh.export_csv_lines(merged.select("series_id", "datetime", *VALUE_COLUMNS))
     csvh.write_line_table(exported, f"{out_dir}/lines")
     spark = lines.sparkSession

@@ -252,17 +252,18 @@ def align_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class PayloadBars:
-    """Bars of the valid payloads, and the payloads rejected for a missing
-    array (reported rather than dropped)."""
+    """Bars of the valid payloads, the verdicts of these payloads, and those
+    rejected for a missing array (reported rather than dropped)."""
 
     rows: DataFrame
+    valid: DataFrame
     rejected: DataFrame
 
 
 def payloads_to_bars_job(payloads: DataFrame) -> PayloadBars:
     checked = validate_payloads(payloads)
-    rejected = checked.filter(F.col("verdict") == "missing_array")
-    return PayloadBars(rows=ing.payload_rows(payloads), rejected=rejected)
+    missing = F.col("verdict") == "missing_array"
+    return PayloadBars(rows=ing.payload_rows(payloads), valid=checked.filter(~missing), rejected=checked.filter(missing))
 
 
 def payloads_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +328,7 @@ def run_incremental_ingest(store: HistoryStore, payloads: DataFrame) -> IngestRe
         "series_id", "datetime", *VALUE_COLUMNS, (F.col("ingest_batch") == batch).alias("is_new")
     )
     previous = latest_bars(after.filter(F.col("ingest_batch") < batch))
-    summary = ing.ingest_summary(previous, kept)
+    summary = ing.ingest_summary(previous, kept, parsed.valid)
     return IngestResult(merged=merged, summary=summary, rejected=parsed.rejected, batch_id=batch)
 
 
@@ -349,7 +350,8 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     history = load_bars(spark, table_path(data_dir, "bar_history"))
     rows = ing.payload_rows(_payloads(spark, data_dir))
     kept = ing.new_rows_after_marks(rows, history)
-    return ing.ingest_summary(history, kept)
+    valid = validate_payloads(_payloads(spark, data_dir)).filter("verdict != 'missing_array'")
+    return ing.ingest_summary(history, kept, valid)
 
 
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
