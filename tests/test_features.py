@@ -115,7 +115,7 @@ def test_forward_fill_across_blocks(stored_bars):
 def test_row_numbers_match_a_plain_row_number(stored_bars):
     from pyspark.sql import Window
 
-    by_day = number_rows(stored_bars, ["series_id"], "datetime", out="n", block_rows=50)
+    by_day = number_rows(stored_bars, ["series_id"], "datetime", out="n")
     plain = stored_bars.withColumn("n", F.row_number().over(Window.partitionBy("series_id").orderBy("datetime")))
     cols = ["series_id", "datetime", "n"]
     assert _rows(by_day, cols) == _rows(plain, cols)

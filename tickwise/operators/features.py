@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import full_window, safe_ratio, simple_return
 from tickwise.operators.series import (
-    AUTO,
     DEFAULT_BLOCK_ROWS,
     ROW_NO,
     blocked_windows,
     forward_fill,
     number_rows,
-    resolve_block_rows,
 )
 from tickwise.schemas import SERIES_KEYS, TIME_COL
 
@@ -97,7 +95,7 @@ def add_returns(
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
     ffill: bool = False,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """``return_{N}d = p / (p N rows earlier) - 1``.
 
@@ -108,8 +106,7 @@ def add_returns(
     """
     source = price
     if ffill:
-        block_rows = resolve_block_rows(bars, keys, block_rows)
-        numbered = number_rows(bars, keys, time_col, block_rows=block_rows)
+        numbered = number_rows(bars, keys, time_col, plain=block_rows is None)
         df = forward_fill(numbered, keys, price, "_filled", block_rows or DEFAULT_BLOCK_ROWS)
         source = "_filled"
     else:
@@ -129,7 +126,7 @@ def add_moving_averages(
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
     with_ratio: bool = True,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """``ma_{N}d``, the mean price over the row and the ``N - 1`` before it, and
     ``price_to_ma_{N}d = p / ma_{N}d``."""
@@ -149,7 +146,7 @@ def add_volatility(
     price: str = PRICE,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """``volatility_{N}d``: sample standard deviation of the one-step return
     over the row and the ``N - 1`` before it. Not annualised."""
@@ -166,7 +163,7 @@ def add_volume_features(
     volume: str = VOLUME,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """``volume_ma_7d`` (mean volume over 7 rows) and ``volume_ratio``."""
 
@@ -182,7 +179,7 @@ def add_direction(
     price: str = PRICE,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """``direction``: 1 when the next row's price is strictly higher, else 0.
 
@@ -213,7 +210,7 @@ def add_all_features(
     bars: DataFrame,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
     with_next_time: bool = False,
 ) -> DataFrame:
     """All indicators and the label in one pass over each series.
@@ -251,7 +248,7 @@ def feature_table(
     bars: DataFrame,
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = TIME_COL,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
     with_next_time: bool = False,
 ) -> DataFrame:
     """The model's feature table: bars, 14 indicators and the label, with rows

@@ -31,11 +31,6 @@ from pyspark.sql import functions as F
 # rows are a negligible overhead, small enough that one block is a modest task.
 DEFAULT_BLOCK_ROWS = 200_000
 
-# ``block_rows=AUTO`` measures the largest series first (one aggregate over the
-# key columns) and uses plain per-series windows when no series exceeds
-# DEFAULT_BLOCK_ROWS, blocks of DEFAULT_BLOCK_ROWS otherwise.
-AUTO = "auto"
-
 ROW_NO = "_row_no"
 BLOCK = "_block"
 HOME = "_home"
@@ -45,22 +40,6 @@ def _keys(keys: Sequence[str]) -> list[str]:
     return list(keys)
 
 
-def largest_series(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest series of ``df`` (0 when empty): a partial
-    aggregate per series, then one global maximum."""
-    keys = _keys(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else df.select(F.count(F.lit(1)).alias("_n"))
-    top = counts.agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def resolve_block_rows(df: DataFrame, keys: Sequence[str], block_rows) -> int | None:
-    """``block_rows`` with :data:`AUTO` replaced by a measured choice."""
-    if block_rows != AUTO:
-        return block_rows
-    return DEFAULT_BLOCK_ROWS if largest_series(df, keys) > DEFAULT_BLOCK_ROWS else None
-
-
 def series_window(keys: Sequence[str], *order: str | Column) -> WindowSpec:
     spec = Window.partitionBy(*_keys(keys)) if keys else Window.partitionBy()
     return spec.orderBy(*order)
@@ -72,13 +51,12 @@ def number_rows(
     time_col: str,
     tiebreak: Sequence[str | Column] = (),
     out: str = ROW_NO,
-    block_rows: int | str | None = AUTO,
+    plain: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its series by ascending
     ``time_col`` (then ``tiebreak``). Key and time columns must be non-null.
 
-    With ``block_rows=None`` (or :data:`AUTO` when no series is larger than a
-    block) this is a plain ``row_number`` per series. Otherwise:
+    ``plain`` asks for one ``row_number`` per series, in one task. Otherwise:
 
     A ``row_number`` inside each (series, calendar day) gives the position
     within the day; per-(series, day) counts, a hash aggregate that reads
@@ -88,7 +66,7 @@ def number_rows(
     partitioning of the rows (or broadcasts the small offsets).
     """
     keys = _keys(keys)
-    if resolve_block_rows(df, keys, block_rows) is None:
+    if plain:
         w = series_window(keys, F.col(time_col), *tiebreak)
         return df.withColumn(out, F.row_number().over(w).cast("long"))
     parts = [*keys, "_day"]
@@ -119,25 +97,23 @@ def blocked_windows(
     build: Callable[[DataFrame, WindowSpec], DataFrame],
     lookback: int,
     lookahead: int = 0,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
     numbered: bool = False,
 ) -> DataFrame:
     """Evaluate ``build(df, w)`` where ``w`` orders each series by time, running
     it per block of ``block_rows`` rows rather than per series.
 
     ``build`` may use ``lag`` up to ``lookback``, ``lead`` up to ``lookahead``
-    and trailing frames of up to ``lookback + 1`` rows over ``w``. With
-    ``block_rows=None`` the plain per-series window is used; with
-    :data:`AUTO` the choice follows the size of the largest series.
+    and trailing frames of up to ``lookback + 1`` rows over ``w``. Only
+    ``block_rows=None`` asks for plain per-series windows.
     ``numbered`` says that ``df`` already carries :data:`ROW_NO`.
     """
     keys = _keys(keys)
-    block_rows = resolve_block_rows(df, keys, block_rows)
     if block_rows is None:
         return build(df, series_window(keys, time_col))
     if block_rows <= lookback + lookahead:
         raise ValueError("block_rows must exceed lookback + lookahead")
-    rows = df if numbered else number_rows(df, keys, time_col, block_rows=block_rows)
+    rows = df if numbered else number_rows(df, keys, time_col)
     b = F.lit(block_rows)
     home = F.floor((F.col(ROW_NO) - 1) / b)
     pos = (F.col(ROW_NO) - 1) % b
