@@ -7,12 +7,12 @@ token to the next where the two stay apart. Only one path spells a text. It is
 found by trying the longest next token first; a token is settled as soon as a
 step leads on from it to the bytes that follow, which takes a few tokens of
 lookahead. Steps are decided when first taken and remembered, so only the part
-of the machine that texts reach is ever built.
+of the machine that texts reach is ever built. All new words of a slice of text
+run through the machine side by side, one token each at a time.
 """
 
 from __future__ import annotations
 
-import array
 import base64
 import codecs
 import functools
@@ -20,6 +20,7 @@ import itertools
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -40,6 +41,12 @@ NEVER = 1 << 31
 STEPS = 500_000
 WORDS = 400_000
 
+#: Longest word in bytes that runs beside others; a longer one runs alone.
+SIDE_BY_SIDE = 48
+
+#: Characters of text split at once; one longer text makes a slice of its own.
+SLICE_CHARS = 1 << 21
+
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """Token ranks from a file of base64 tokens and numbers."""
@@ -61,6 +68,26 @@ class Transducer:
         self.edge = functools.cache(self._edge)
         self.formed = {token: rank for token, rank in ranks.items() if len(token) == 1 or self.halves(token)}
         self.steps: dict[int, bool] = {}
+        self._number_prefixes()
+
+    def _number_prefixes(self) -> None:
+        """Number all prefixes of tokens, with the longest token that starts
+        each, and link every token to the next shorter one that starts it."""
+        nodes, links, best = {b"": 0}, [], [-1]
+        self.length = np.zeros(max(self.tokens) + 1, np.int64)
+        self.shorter = np.full(max(self.tokens) + 1, -1, np.int64)
+        for token, rank in sorted(self.formed.items()):
+            for k in range(1, len(token) + 1):
+                if token[:k] not in nodes:
+                    parent = nodes[token[: k - 1]]
+                    links.append((parent << 8 | token[k - 1], len(nodes)))
+                    nodes[token[:k]] = len(nodes)
+                    best.append(best[parent])
+            self.length[rank] = len(token)
+            self.shorter[rank] = best[nodes[token]]
+            best[nodes[token]] = rank
+        self.links, self.nodes = np.array(sorted(links), np.int64).T.copy()
+        self.best = np.array(best, np.int64)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts whose merge forms ``token`` last; None for a single
@@ -103,6 +130,64 @@ class Transducer:
         self.steps[key] = fits = self._fits(key >> 32, key & 0xFFFFFFFF)
         return fits
 
+    def _longest(self, data: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each place of ``data`` before ``end``."""
+        found = np.zeros(len(at), np.int64)
+        going = np.flatnonzero(at < end)
+        at = at.copy()
+        while len(going):
+            key = found[going] << 8 | data[at[going]]
+            link = np.minimum(np.searchsorted(self.links, key), len(self.links) - 1)
+            known = self.links[link] == key
+            going = going[known]
+            found[going] = self.nodes[link[known]]
+            at[going] += 1
+            going = going[at[going] < end[going]]
+        return self.best[found]
+
+    def _all_fit(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        keys, back = np.unique(before << 32 | token, return_inverse=True)
+        known = self.steps.get
+        fits = [self._step(key) if (fit := known(key)) is None else fit for key in keys.tolist()]
+        return np.array(fits, bool)[back]
+
+    def encode_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all ``pieces``, one after the other, and how many each
+        has. Pieces are neither empty nor tokens."""
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        end = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        first = np.concatenate([[0], end[:-1]])
+        taken = np.full(len(data) + 1, -1)  # token that starts at each place of the path
+        came = np.full(len(data) + 1, -1)  # start of the token before
+        dead = np.zeros(len(data) + 1, bool)
+        at, token = first.copy(), self._longest(data, first, end)
+        going = np.arange(len(pieces))
+        while len(going):
+            a, t = at[going], token[going]
+            over = t < 0
+            if over.any():  # no token leads on from here: take back the one before
+                back, stuck = going[over], a[over]
+                dead[stuck] = True
+                at[back] = came[stuck]
+                token[back] = self.shorter[taken[came[stuck]]]
+                taken[came[stuck]] = -1
+                a, t = a[~over], t[~over]
+            on = going[~over]
+            to = a + self.length[t]
+            fits = (to == end[on]) | ~dead[to]
+            later = np.flatnonzero(fits & (a > first[on]))
+            fits[later] = self._all_fit(taken[came[a[later]]], t[later])
+            token[on[~fits]] = self.shorter[t[~fits]]
+            on, a, t, to = on[fits], a[fits], t[fits], to[fits]
+            taken[a], at[on] = t, to
+            ahead = to < end[on]
+            on, a, to = on[ahead], a[ahead], to[ahead]
+            came[to] = a
+            token[on] = self._longest(data, to, end[on])
+            going = going[at[going] < end[going]]
+        path = taken[:-1] >= 0
+        return taken[:-1][path].astype(np.int32), np.add.reduceat(path, first, dtype=np.int64)
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is a token has its id."""
         if piece in self.ranks:
@@ -143,18 +228,62 @@ def splitter(pattern: str = PATTERN) -> Callable[[str], list[str]]:
 
 
 class _Words(dict):
-    """Token ids of the pieces met so far."""
+    """Token ids of the words met so far, as bytes of 32-bit numbers."""
 
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
 
-    def __missing__(self, piece: str) -> list[int]:
+    def learn(self, words: list[str]) -> None:
+        """Encode those of ``words`` that are new."""
         if len(self) >= WORDS:
             self.clear()
-        ids = self.transducer.encode(piece.encode())
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        ranks, short = self.transducer.ranks, {}
+        for word in words:
+            if word not in self:
+                piece = word.encode()
+                if piece in ranks or len(piece) > SIDE_BY_SIDE:
+                    self[word] = np.array(self.transducer.encode(piece), np.int32).tobytes()
+                else:
+                    short[word] = piece
+        if short:
+            ids, counts = self.transducer.encode_all(list(short.values()))
+            raw, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
+            self.update(zip(short, (raw[a:b] for a, b in itertools.pairwise([0, *ends]))))
+
+    def encode_texts(self, texts: list[str | None], pieces: Callable[[str], list[str]]) -> pa.ListArray:
+        """Token ids of every text; every different word is looked up once."""
+        split = [pieces(text) if text else [] for text in texts]
+        words = _word_array(split).dictionary_encode()
+        known = words.dictionary.to_pylist()
+        self.learn(known)
+        parts = [self[word] for word in known]
+        ends = np.cumsum([0, *map(len, parts)]) // 4
+        ids = pa.array(np.frombuffer(b"".join(parts), np.int32))
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids).take(words.indices)
+        bounds = np.cumsum([0, *map(len, split)])
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(bounds)), ids.values)
+
+
+def _word_array(split: list[list[str]]) -> pa.StringArray:
+    """All words of all texts. Building it from their joined bytes is several
+    times faster than from the words."""
+    sizes = np.fromiter(map(len, itertools.chain.from_iterable(split)), np.int64)
+    data = np.frombuffer("".join(map("".join, split)).encode(), np.uint8)
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)).astype(np.int32)
+    offsets = characters[np.concatenate([[0], np.cumsum(sizes)])]
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _slices(texts: pa.Array) -> Iterator[list[str | None]]:
+    """Consecutive texts of about ``SLICE_CHARS`` characters in all."""
+    out, size = [], 0
+    for text in texts:
+        out.append(text.as_py())
+        size += len(out[-1] or "")
+        if size >= SLICE_CHARS:
+            yield out
+            out, size = [], 0
+    yield out
 
 
 _LOADED: dict[str, _Words] = {}
@@ -172,14 +301,8 @@ def encoder(spark: SparkSession, ranks_path: str, pattern: str = PATTERN) -> Cal
     def encode(texts: pa.Array) -> pa.Array:
         if name not in _LOADED:
             _LOADED[name] = _Words(Transducer(ranks.value))
-        ids_of = _LOADED[name].__getitem__
         pieces = splitter(pattern)
-        ids, bounds = array.array("i"), array.array("i", [0])
-        for text in texts:
-            if text.is_valid:
-                ids.extend(itertools.chain.from_iterable(map(ids_of, pieces(text.as_py()))))
-            bounds.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.concat_arrays([_LOADED[name].encode_texts(part, pieces) for part in _slices(texts)])
 
     return encode
 
