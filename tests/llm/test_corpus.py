@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 import tiktoken
@@ -128,10 +129,18 @@ def test_byte_level_tokens(spark, docs):
     for row in rows:
         assert row.ids == library.encode_ordinary(row.text or "")
         assert row.again == (row.text or "")
-    tokens_of = {rank: token for token, rank in bpe.load_ranks(path).items()}
-    single = {byte: bpe.load_ranks(path)[bytes([byte])] for byte in "é".encode()}
-    assert "".join(bpe.stream_text(single.values(), tokens_of)) == "é"
-    assert "".join(bpe.stream_text(list(single.values())[:1], tokens_of)) == "\ufffd"
+    assert "".join(bpe.stream_text([b"\xc3", b"\xa9"])) == "é"
+    assert "".join(bpe.stream_text([b"\xc3"])) == "\ufffd"
+
+
+def test_words_side_by_side():
+    path = ranks_path()
+    library = tiktoken.Encoding("t", pat_str=bpe.PATTERN, mergeable_ranks=bpe.load_ranks(path), special_tokens={})
+    rng = random.Random(5)
+    texts = [None, "", "\0\0", "ab" * 100, "漢字" * 20]
+    texts += ["".join(rng.choices("abctheinorsz \0éß漢\n-=1", k=rng.randint(1, 90))) for _ in range(2000)]
+    words = bpe._Words(bpe.Transducer(bpe.load_ranks(path)))
+    assert words.encode_texts(texts, bpe.splitter()).to_pylist() == [library.encode_ordinary(t or "") for t in texts]
 
 
 def test_fingerprints(spark, docs):

@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,10 @@ WORDS = 400_000
 SIDE_BY_SIDE = 48
 
 #: Characters of text split at once; one longer text makes a slice of its own.
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 22
+
+#: Tokens whose bytes are joined at once in decoding.
+DECODED_TOKENS = 1 << 16
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -254,7 +258,7 @@ class _Words(dict):
         """Token ids of every text; every different word is looked up once."""
         split = [pieces(text) if text else [] for text in texts]
         words = _word_array(split).dictionary_encode()
-        known = words.dictionary.to_pylist()
+        known = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn(known)
         parts = [self[word] for word in known]
         ends = np.cumsum([0, *map(len, parts)]) // 4
@@ -307,26 +311,29 @@ def encoder(spark: SparkSession, ranks_path: str, pattern: str = PATTERN) -> Cal
     return encode
 
 
-def stream_text(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
-    """Text of a stream of token ids, as soon as its characters are complete.
+def stream_text(parts: Iterable[bytes]) -> Iterator[str]:
+    """Text of a stream of token bytes, as soon as its characters are complete.
     Bytes that are no UTF-8 become U+FFFD."""
     machine = codecs.getincrementaldecoder("utf-8")("replace")
-    ids = map(tokens.__getitem__, ids)
-    while block := b"".join(itertools.islice(ids, 4096)):
-        yield machine.decode(block)
+    yield from map(machine.decode, parts)
     yield machine.decode(b"", final=True)
 
 
+def _token_bytes(ids: pa.Array, tokens: pa.Array) -> Iterator[bytes]:
+    """Bytes of the tokens ``ids``, some thousand tokens at a time."""
+    for at in range(0, len(ids), DECODED_TOKENS):
+        part = tokens.take(ids.slice(at, DECODED_TOKENS))
+        yield pc.binary_join(pa.ListArray.from_arrays([0, len(part)], part), b"")[0].as_py()
+
+
 def decoder(spark: SparkSession, ranks_path: str) -> Callable[[Column | str], Column]:
     """A function that maps a column of token ids to their text; null to null."""
-    tokens = spark.sparkContext.broadcast({rank: token for token, rank in load_ranks(ranks_path).items()})
+    known = {rank: token for token, rank in load_ranks(ranks_path).items()}
+    tokens = spark.sparkContext.broadcast(pa.array(map(known.get, range(max(known) + 1)), pa.binary()))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        known = tokens.value
-        out = []
-        for row in ids:
-            out.append("".join(stream_text(row.values.to_numpy().tolist(), known)) if row.is_valid else None)
-        return pa.array(out, pa.string())
+        table = tokens.value
+        return pa.array(["".join(stream_text(_token_bytes(row.values, table))) if row.is_valid else None for row in ids], pa.string())
 
     return decode
