@@ -17,10 +17,10 @@ from tickwise.operators import ingest as ing
 from tickwise.plans.features import bars_of
 from tickwise.plans.ingest import _ROWS
 from tickwise.schemas import HISTORY_CSV_SCHEMA, VALUE_COLUMNS
-from tickwise.session import checkpointed, scratch_dir
+from tickwise.session import checkpointed, scratch_dir, write_reports
 from tickwise.sources import csv_history as csvh
 from tickwise.sources.payloads import read_chart_payloads
-from tickwise.sources.store import write_history
+from tickwise.sources.store import read_history, write_history
 from tickwise.sources.tables import read_table, table_path
 
 _CELLS = r"""
@@ -112,9 +112,13 @@ def import_and_store(lines: DataFrame, store_path: str) -> csvh.CsvImport:
     return imported
 
 
-def csv_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    imported = import_and_store(_lines(spark, data_dir), scratch_dir(spark, "csv-import") + "/history")
-    return imported.bars
+def csv_history_import(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Bars of the legacy exports, as stored; broken lines go to
+    ``reports``/quarantined_lines."""
+    store = scratch_dir(spark, "csv-import") + "/history"
+    imported = import_and_store(_lines(spark, data_dir), store)
+    write_reports(spark, reports, quarantined_lines=imported.quarantined)
+    return read_history(spark, store).select(imported.bars.columns)
 
 
 def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +175,16 @@ def run_csv_incremental_ingest(lines: DataFrame, payloads: DataFrame, out_dir: s
     )
 
 
-def csv_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_incremental_ingest(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """The CSV histories with newer payload points; counts per series, broken
+    lines and payloads without an array go to ``reports``."""
     payloads = read_chart_payloads(spark, table_path(data_dir, "chart_payloads"))
     result = run_csv_incremental_ingest(_lines(spark, data_dir), payloads, scratch_dir(spark, "csv-ingest"))
+    write_reports(
+        spark,
+        reports,
+        summary=result.summary,
+        quarantined_lines=result.quarantined_lines,
+        rejected_payloads=result.rejected_payloads,
+    )
     return result.merged

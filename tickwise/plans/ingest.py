@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import ingest as ing
 from tickwise.plans.features import LATEST_BARS_SQL
 from tickwise.schemas import VALUE_COLUMNS
-from tickwise.session import scratch_dir
+from tickwise.session import scratch_dir, write_reports
 from tickwise.sources.bars import latest_bars, load_bars, read_bar_history
 from tickwise.sources.payloads import (
     distinct_payloads,
@@ -266,8 +266,11 @@ def payloads_to_bars_job(payloads: DataFrame) -> PayloadBars:
     return PayloadBars(rows=ing.payload_rows(payloads), valid=checked.filter(~missing), rejected=checked.filter(missing))
 
 
-def payloads_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads_to_bars_job(_payloads(spark, data_dir)).rows
+def payloads_to_bars(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Bars of the valid payloads; the others go to ``reports``/rejected_payloads."""
+    job = payloads_to_bars_job(_payloads(spark, data_dir))
+    write_reports(spark, reports, rejected_payloads=job.rejected)
+    return job.rows
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,10 +342,14 @@ def _ingest_into_scratch(spark: SparkSession, data_dir: str) -> IngestResult:
     return run_incremental_ingest(store, _payloads(spark, data_dir))
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Append the landed payloads to a layered copy of the stored history (the
-    table itself plus a fresh appends folder) and return the merged history."""
-    return _ingest_into_scratch(spark, data_dir).merged
+    table itself plus a fresh appends folder) and return the merged history.
+    Counts per series go to ``reports``/summary, payloads without an array to
+    ``reports``/rejected_payloads."""
+    result = _ingest_into_scratch(spark, data_dir)
+    write_reports(spark, reports, summary=result.summary, rejected_payloads=result.rejected)
+    return result.merged
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

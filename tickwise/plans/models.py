@@ -22,7 +22,7 @@ from tickwise.operators.series import latest_rows
 from tickwise.operators import splits
 from tickwise.operators.splits import Split
 from tickwise.plans.training import features_of, stored_features
-from tickwise.session import checkpointed, scratch_dir
+from tickwise.session import checkpointed, scratch_dir, write_reports
 
 
 def prepared_split(spark: SparkSession, data_dir: str) -> Split:
@@ -110,18 +110,24 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return mp.score(fitted.model, _test(rows)).select("series_id", "datetime", "direction", "prediction")
 
 
-def _train_evaluate_query(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
-    rows = prepared_split(spark, data_dir).rows
-    result = train_evaluate(rows, algorithm, scratch_dir(spark, f"{algorithm}-model"))
+def _train_evaluate_query(spark: SparkSession, data_dir: str, algorithm: str, reports: str | None) -> DataFrame:
+    split = prepared_split(spark, data_dir)
+    result = train_evaluate(split.rows, algorithm, scratch_dir(spark, f"{algorithm}-model"))
+    scored = result.scored.select("series_id", "datetime", "direction", "prob_up", "prediction")
+    write_reports(spark, reports, scored_rows=scored, class_report=result.report, rejected_series=split.rejected)
     return result.metrics.select("series_id", "train_size", "test_size", "f1_score")
 
 
-def train_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train_evaluate_query(spark, data_dir, mp.RANDOM_FOREST)
+def train_evaluate_forest(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Split sizes and hold-out F1 per series; scored test rows, scores per
+    class and series too short to split go to ``reports``."""
+    return _train_evaluate_query(spark, data_dir, mp.RANDOM_FOREST, reports)
 
 
-def train_evaluate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train_evaluate_query(spark, data_dir, mp.LOGISTIC_REGRESSION)
+def train_evaluate_logistic(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Split sizes and hold-out F1 per series; scored test rows, scores per
+    class and series too short to split go to ``reports``."""
+    return _train_evaluate_query(spark, data_dir, mp.LOGISTIC_REGRESSION, reports)
 
 
 def algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

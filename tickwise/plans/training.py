@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import features as feat
 from tickwise.operators import splits
 from tickwise.plans.features import FEATURE_TABLE_SQL, bars_of
-from tickwise.session import checkpointed
+from tickwise.session import checkpointed, write_reports
 
 _WINDOW = f"""
 WITH f AS ({FEATURE_TABLE_SQL}),
@@ -85,11 +85,15 @@ def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.select("series_id", "window_start", "latest", "window_rows", "train_size", "test_size")
 
 
-def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def chronological_split(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Training and test rows of every series; series too short for both go to
+    ``reports``/rejected_series."""
     window = splits.training_window(stored_features(spark, data_dir)).select(
         "series_id", "datetime", "window_start", "latest"
     )
-    return splits.chronological_split(window).rows.select("series_id", "datetime", "split")
+    split = splits.chronological_split(window)
+    write_reports(spark, reports, rejected_series=split.rejected)
+    return split.rows.select("series_id", "datetime", "split")
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> splits.Split:

@@ -87,3 +87,13 @@ def checkpointed(df: DataFrame, purpose: str = "checkpoint") -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_reports(spark: SparkSession, folder: str | None, **frames: DataFrame) -> str:
+    """Write what a job set aside or counted, each frame as Parquet under its
+    name in ``folder``, by default a fresh one in the checkpoint folder. An
+    earlier run's report of that name is replaced. Returns the folder."""
+    folder = folder or scratch_dir(spark, "reports")
+    for name, frame in frames.items():
+        frame.write.mode("overwrite").parquet(os.path.join(folder, name))
+    return folder
