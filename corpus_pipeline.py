@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe
+from tickwise.llm import bpe, near_dedup
 from tickwise.llm.decontamination import benchmark_scanner
 from tickwise.llm.line_dedup import drop_repeated_lines
-from tickwise.llm.near_dedup import near_duplicates
 from tickwise.llm.queries import ranks_path
 from tickwise.llm.toxicity import fit_toxicity
 from tickwise.session import checkpointed
@@ -37,8 +36,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word
     shingles."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return near_dedup.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tickwise.llm.decontamination import benchmark_scanner
 from tickwise.llm.fingerprints import fingerprint, fingerprints, likeness
 from tickwise.llm.licenses import NAMES, scan_licenses
 from tickwise.llm.line_dedup import drop_repeated_lines
-from tickwise.llm.near_dedup import near_duplicates
+from tickwise.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tickwise.llm.paragraph_dedup import repeated_paragraphs
 from tickwise.llm.quality import fit_quality
 from tickwise.llm.queries import ranks_path
@@ -68,6 +68,20 @@ def test_near_duplicates(docs, nothing, width):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_rows_without_doc_id_join_groups(spark):
+    close = LONG.replace(LONG[:7], "changed", 1)
+    rows = [(None, LONG), (3, LONG), (2, LONG), (5, close), (None, sentence(2)), (9, sentence(3)), (9, close), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(df).collect()}
+    assert got == {(None, 2, False), (3, 2, False), (2, 2, True), (5, 2, False), (None, None, True), (9, 9, True), (9, 2, False)}
+    kept = {(r.doc_id, r.text) for r in drop_near_duplicates(df).collect()}
+    assert kept == {(2, LONG), (None, sentence(2)), (9, sentence(3)), (None, None)}
+    # similar texts of which none has a doc_id are linked to one that has
+    edits = [(None, close), (None, close), (7, LONG)]
+    got = near_duplicates(spark.createDataFrame(edits, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in got} == {(None, 7, False), (7, 7, True)}
+
+
 def test_families_split_over_blocks(spark, monkeypatch):
     from tickwise.llm import linking
 

@@ -278,18 +278,20 @@ def similar_groups(
     that locate it, ``size``, ``sum`` and ``turned`` of its shingle set, and its
     ``sketch``. ``texts_of`` takes a table of ``item`` and ``place`` (a struct)
     and returns ``(item, text)``. Returns one row per distinct set: ``size``,
-    ``sum``, ``turned`` and ``group``, the smallest place in its group. Texts
-    without shingles have no group.
+    ``sum``, ``turned`` and ``group``, the smallest place in its group, nulls
+    last. Texts without shingles have no group.
     """
     same = ["size", "sum", "turned"]
+    # a null field sorts first, so a flag before each column puts nulls last
+    located = F.struct(*(x for c in place for x in (F.isnull(c).alias(f"no_{c}"), F.col(c))))
     classes = checkpointed(
         sketches.filter("size > 0")
         .groupBy(*same)
-        .agg(F.min(F.struct(*place)).alias("place"))
+        .agg(F.min(located).alias("place"))
         .withColumn("item", F.monotonically_increasing_id()),
         "classes",
     )
-    found = F.struct(*place).eqNullSafe(F.col("place"))
+    found = located.eqNullSafe(F.col("place"))
     items = checkpointed(
         sketches.join(classes, same).filter(found).select("item", "size", "sketch").dropDuplicates(["item"]), "items"
     )

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.linking import similar_groups
@@ -71,14 +71,45 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(first, len(bounds) - 1),
+                        batch["text_key"].slice(first, len(bounds) - 1),
                         pa.array(np.diff(bounds), pa.int64()),
                         *map(pa.array, sums),
                         pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), pa.array(bands)),
                     ],
-                    ["doc_id", "size", "sum", "turned", "sketch"],
+                    ["doc_id", "text_key", "size", "sum", "turned", "sketch"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(sketches, "doc_id bigint, size bigint, sum bigint, turned bigint, sketch array<bigint>")
+    columns = "doc_id bigint, text_key bigint, size bigint, sum bigint, turned bigint, sketch array<bigint>"
+    return _keyed(docs.select("doc_id", "text")).mapInArrow(sketches, columns)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of the text, which with the doc_id finds a row again
+    even if that is null or repeated."""
+    return docs.withColumn("text_key", F.xxhash64("text"))
+
+
+def _placed(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with the ``text_key`` of their text."""
+    sketches = checkpointed(_sketched(docs, width), "sketches")
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        keyed = _keyed(docs.select("doc_id", "text"))
+        return keyed.join(wanted, _same_row(keyed, wanted["place"])).select("item", "text").dropDuplicates(["item"])
+
+    groups = similar_groups(sketches, ["doc_id", "text_key"], texts_of, estimate, SPACED, width, percent)
+    own = F.coalesce("group.doc_id", "doc_id")
+    return sketches.join(groups, ["size", "sum", "turned"], "left").select(
+        "doc_id",
+        "text_key",
+        F.col("size").alias("n_shingles"),
+        own.alias("component_id"),
+        F.col("doc_id").eqNullSafe(own).alias("kept"),
+    )
+
+
+def _same_row(keyed: DataFrame, place: Column) -> Column:
+    return keyed["doc_id"].eqNullSafe(place["doc_id"]) & (keyed["text_key"] == place["text_key"])
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -94,14 +125,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     doc_id join groups but are kept only if nothing else in the group has one.
     Other columns are ignored. Repeated rows with one doc_id all stay.
     """
-    sketches = checkpointed(_sketched(docs, width), "sketches")
+    return _placed(docs, width, percent).drop("text_key")
 
-    def texts_of(wanted: DataFrame) -> DataFrame:
-        ids = wanted.select("item", "place.doc_id")
-        return docs.select("doc_id", "text").join(ids, "doc_id").select("item", "text").dropDuplicates(["item"])
 
-    groups = similar_groups(sketches, ["doc_id"], texts_of, estimate, SPACED, width, percent)
-    own = F.coalesce("group.doc_id", "doc_id")
-    return sketches.join(groups, ["size", "sum", "turned"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept")
-    )
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all columns.
+    Rows without a doc_id and rows that repeat one are judged by their text."""
+    dropped = _placed(docs, width, percent).filter("not kept").select(F.struct("doc_id", "text_key").alias("place"))
+    keyed = _keyed(docs)
+    return keyed.join(dropped, _same_row(keyed, dropped["place"]), "left_anti").select(docs.columns)
