@@ -116,6 +116,24 @@ def test_repeated_paragraphs(docs, nothing):
     assert repeated_paragraphs(nothing).count() == 0
 
 
+def test_passages_inside_paragraphs_and_over_short_lines(spark):
+    passage = sentence(20, 50).split()
+    edited = passage[:25] + ["changed"] + passage[26:]
+    wrapped = "\n".join(" ".join(passage[k : k + 6]) for k in range(0, 50, 6))
+    texts = {
+        1: f"{sentence(21)}\n{sentence(22)} {' '.join(passage)} {sentence(23)}",
+        2: f"{sentence(24)} {' '.join(passage)} {sentence(25)}",
+        3: f"{sentence(26)}\n{wrapped}\n{sentence(27)}",
+        4: f"{sentence(28)} {' '.join(edited)} {sentence(29)}",
+        5: sentence(30, 200),
+    }
+    rows = repeated_paragraphs(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id, r.first_paragraph, r.removed) for r in rows} == {(1, 1, 1, False), (2, 1, 1, True), (3, 1, 1, True), (4, 1, 1, True)}
+    for row in rows:
+        words = texts[row.doc_id].lower().split()[row.start : row.end]
+        assert len(words) >= 14 and " ".join(words) in " ".join(passage)
+
+
 def test_benchmark_hits(spark, docs):
     items = [(1, sentence(2, 30)), (2, "one"), (3, None), (4, ""), (5, "!?"), (2, "naïve"), (6, "x " + sentence(3, 12))]
     scan = benchmark_scanner(spark.createDataFrame(items, "item_id int, text string"))
