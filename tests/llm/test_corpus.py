@@ -4,12 +4,13 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 import plain
-from tickwise.llm import bpe
+from tickwise.llm import bpe, linking
 from tickwise.llm.components import connected_components
 from tickwise.llm.decontamination import benchmark_scanner
 from tickwise.llm.fingerprints import fingerprint, fingerprints, likeness
@@ -83,8 +84,6 @@ def test_rows_without_doc_id_join_groups(spark):
 
 
 def test_families_split_over_blocks(spark, monkeypatch):
-    from tickwise.llm import linking
-
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 3)
     monkeypatch.setattr(linking, "BLOCK_SHINGLES", 500)
     words = LONG.split()[:100]
@@ -95,6 +94,13 @@ def test_families_split_over_blocks(spark, monkeypatch):
     assert got == plain.near_groups(texts, 2, 90)
 
 
+@pytest.mark.parametrize("registers", [72, 128])
+def test_estimates_rarely_drop_similar_pairs(registers):
+    equal = np.random.default_rng(3).binomial(registers, 0.8, 2_000_000)
+    least = linking.least_estimate(0.8, registers)
+    assert np.mean(equal / registers < least) < 3e-5 and least > 0.5
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(40, 30), (30, 40), (7, 7)], "node bigint, near bigint")
     got = {r.node: r.component for r in connected_components(edges).collect()}

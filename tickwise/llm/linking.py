@@ -22,6 +22,7 @@ changes nothing. So the components equal those of all pairs of each bucket.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,10 +39,6 @@ from tickwise.session import checkpointed
 BLOCK_ITEMS = 1000
 BLOCK_SHINGLES = 400_000
 
-#: Estimates may fall short of the similarity asked for by this much before a
-#: pair is dropped unconfirmed: over four standard errors of 128 registers.
-MARGIN = 0.15
-
 Estimate = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -55,6 +52,18 @@ def tune_bands(similarity: float, registers: int, miss: float = 1e-6) -> int:
     raise ValueError("too few registers for this similarity")
 
 
+def least_estimate(similarity: float, registers: int, miss: float = 1e-5) -> float:
+    """The share of equal registers below which a pair may be dropped unconfirmed:
+    a pair of the given similarity falls below it with a probability of at most
+    ``miss``. It lies half a register under the last count that must stay."""
+    below = 0.0
+    for equal in range(registers + 1):
+        below += math.comb(registers, equal) * similarity**equal * (1 - similarity) ** (registers - equal)
+        if below > miss:
+            return (equal - 0.5) / registers
+    return 1 - 0.5 / registers
+
+
 def _matrix(bands: pa.Array) -> np.ndarray:
     flat = bands.flatten().to_numpy(zero_copy_only=False)
     return flat.reshape(len(bands), -1) if len(bands) else flat.reshape(0, 0)
@@ -206,6 +215,7 @@ def linked_components(
     items: DataFrame,
     texts_of: Callable[[DataFrame], DataFrame],
     estimate: Estimate,
+    registers: int,
     word_bytes: np.ndarray,
     width: int,
     percent: int,
@@ -216,9 +226,9 @@ def linked_components(
     array<bigint>, and should be a stored table, since several steps read it.
     ``texts_of`` returns ``(item, text)`` for a table of items; it is asked
     only for items of promising pairs. ``estimate`` maps two matrices of
-    sketches and two arrays of sizes to estimated similarities.
+    sketches and two arrays of sizes to similarities estimated from ``registers``.
     """
-    least = percent / 100 - MARGIN
+    least = least_estimate(percent / 100, registers)
     bands = items.select("item", F.posexplode("sketch").alias("band", "key")).filter("key != 0")
     buckets = checkpointed(
         bands.groupBy("band", "key").agg(F.min("item").alias("hub"), F.count("*").alias("members")).filter("members > 1"),
@@ -268,6 +278,7 @@ def similar_groups(
     place: list[str],
     texts_of: Callable[[DataFrame], DataFrame],
     estimate: Estimate,
+    registers: int,
     word_bytes: np.ndarray,
     width: int,
     percent: int,
@@ -296,7 +307,7 @@ def similar_groups(
         sketches.join(classes, same).filter(found).select("item", "size", "sketch").dropDuplicates(["item"]), "items"
     )
     linked = linked_components(
-        items, lambda wanted: texts_of(classes.join(wanted, "item").select("item", "place")), estimate, word_bytes, width, percent
+        items, lambda wanted: texts_of(classes.join(wanted, "item").select("item", "place")), estimate, registers, word_bytes, width, percent
     )
     joined = classes.join(linked, "item", "left").withColumn("component", F.coalesce("component", "item"))
     return joined.join(joined.groupBy("component").agg(F.min("place").alias("group")), "component").select(*same, "group")

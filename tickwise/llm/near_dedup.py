@@ -97,7 +97,7 @@ def _placed(docs: DataFrame, width: int, percent: int) -> DataFrame:
         keyed = _keyed(docs.select("doc_id", "text"))
         return keyed.join(wanted, _same_row(keyed, wanted["place"])).select("item", "text").dropDuplicates(["item"])
 
-    groups = similar_groups(sketches, ["doc_id", "text_key"], texts_of, estimate, SPACED, width, percent)
+    groups = similar_groups(sketches, ["doc_id", "text_key"], texts_of, estimate, REGISTERS, SPACED, width, percent)
     own = F.coalesce("group.doc_id", "doc_id")
     return sketches.join(groups, ["size", "sum", "turned"], "left").select(
         "doc_id",

@@ -193,7 +193,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
         return docs.join(wanted.select("item", "place.*"), "doc_id").select("item", line.alias("text")).dropDuplicates(["item"])
 
     same = ["size", "sum", "turned"]
-    groups = similar_groups(sketches, ["doc_id", "paragraph"], texts_of, agreement, SPACED, width, percent)
+    groups = similar_groups(sketches, ["doc_id", "paragraph"], texts_of, agreement, ROWS * bands, SPACED, width, percent)
     members = sketches.select("doc_id", "paragraph", *same).join(groups, same)
     shared = (
         members.groupBy(F.col("group.doc_id").alias("first_doc_id"), F.col("group.paragraph").alias("first_paragraph"))
