@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import bpe
 from tickwise.llm.decontamination import benchmark_scanner
+from tickwise.llm.divergence import source_divergence
 from tickwise.llm.licenses import scan_licenses
 from tickwise.llm.line_dedup import drop_repeated_lines
 from tickwise.llm.near_dedup import near_duplicates
+from tickwise.llm.packing import pack, token_pieces
 from tickwise.llm.paragraph_dedup import repeated_paragraphs
 from tickwise.llm.quality import fit_quality
 from tickwise.llm.token_lengths import length_report, token_counter
 from tickwise.llm.toxicity import fit_toxicity
+from tickwise.llm.whitening import whiten
 from tickwise.sources.tables import read_table
 
 
@@ -115,3 +118,20 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def vocabulary_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of a language's sources lie apart, and their most
+    typical terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's pieces in training sequences of 2,048 tokens."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), ranks_path())
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading 16 whitened components of every embedding."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
