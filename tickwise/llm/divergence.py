@@ -31,7 +31,7 @@ SLICE_BYTES = 8 << 20
 #: Shares that one task compares at once, as terms times sources.
 CELLS = 2_000_000
 
-COUNTS = "lang string, chunk string, sources array<struct<source: string, n: bigint>>, docs array<bigint>"
+COUNTS = "lang string, chunk string, n_docs bigint, sources array<struct<source: string, n: bigint>>, docs array<bigint>"
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -65,8 +65,9 @@ def _count(rows: pa.RecordBatch, min_docs: int) -> pa.RecordBatch:
         [sources.dictionary.take(pa.array(source[owner][entries])), pa.array(np.add.reduceat(n, entries) if len(n) else n, pa.int64())],
         ["source", "n"],
     )
-    enough = np.diff(np.append(groups, len(n))) >= min_docs
-    few = ~np.repeat(enough, np.diff(np.append(groups, len(n))))
+    n_docs = np.diff(np.append(groups, len(n)))
+    enough = n_docs >= min_docs
+    few = ~np.repeat(enough, n_docs)
     documents = rows.column("row").to_numpy(zero_copy_only=False)[owner][few]
     before = np.concatenate([[0], np.cumsum(few)])
     own_lang, own_chunk = np.divmod(chunk_of[groups], max(1, len(chunks)))
@@ -74,18 +75,19 @@ def _count(rows: pa.RecordBatch, min_docs: int) -> pa.RecordBatch:
         [
             langs.dictionary.take(pa.array(own_lang)),
             chunks.take(pa.array(own_chunk)),
+            pa.array(n_docs, pa.int64()),
             _lists(np.searchsorted(entries, groups), len(entries), entry_values),
             _lists(before[groups], len(documents), pa.array(documents, pa.int64()), enough),
         ],
-        ["lang", "chunk", "sources", "docs"],
+        ["lang", "chunk", "n_docs", "sources", "docs"],
     )
 
 
 def chunk_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """Per slice of the documents (``lang``, ``source``, ``text``), language and
-    lower-cased chunk: occurrences in each source, and which documents hold it. The
-    documents are null where ``min_docs`` or more of the slice do, which is all that
-    needs to be known then."""
+    lower-cased chunk: occurrences in each source, and how many and which documents
+    hold it. The latter are null where ``min_docs`` or more of the slice do, which is
+    all that needs to be known then."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,11 +102,21 @@ def chunk_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias("row"), "lang", "source", "text").mapInArrow(count, COUNTS)
 
 
+def chunk_terms(counts: DataFrame, min_docs: int) -> DataFrame:
+    """``chunk`` and ``term`` for every occurrence of a term in a different chunk,
+    without terms whose chunks lie in fewer than ``min_docs`` documents together:
+    most different words of a corpus are that rare."""
+    chunks = counts.groupBy("chunk").agg(F.sum("n_docs").alias("n_docs"))
+    terms = chunks.select("chunk", "n_docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), 0)).alias("term"))
+    common = terms.groupBy("term").agg(F.sum("n_docs").alias("most")).filter(F.col("most") >= min_docs)
+    return terms.join(common, "term").select("chunk", "term")
+
+
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """``lang``, ``source``, ``term`` and ``n`` occurrences, for the terms that at
     least ``min_docs`` documents of the language hold."""
     counts = checkpointed(chunk_counts(docs, min_docs), "chunk-counts")
-    terms = counts.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), 0)).alias("term"))
+    terms = checkpointed(chunk_terms(counts, min_docs), "chunk-terms")
     found = checkpointed(counts.join(terms, "chunk").drop("chunk"), "term-counts")
     holders = found.select("lang", "term", F.col("docs").isNull().alias("enough"), F.explode_outer("docs").alias("doc"))
     holders = holders.groupBy("lang", "term").agg(F.max("enough").alias("enough"), F.count_distinct("doc").alias("docs"))
