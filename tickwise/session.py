@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_local_session(cores: int = 8, app: str = "tickwise", extra: dict | None = None) -> SparkSession:
@@ -83,10 +84,18 @@ def checkpointed(df: DataFrame, purpose: str = "checkpoint") -> DataFrame:
     checkpoint folder and read back: a reliable copy that cuts the lineage,
     so later branches and retries read it instead of recomputing it. Unlike
     ``Dataset.checkpoint``, which computes its input once to materialise it
-    and again to write it, this computes the input once."""
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    and again to write it, this computes the input once.
+    The shuffle files behind the copy are removed with the write, since nothing
+    reads them again."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    kept = spark.conf.get(CLEANUP_CONF, "false")
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_CONF, kept)
+    return spark.read.parquet(path)
 
 
 def write_reports(spark: SparkSession, folder: str | None, **frames: DataFrame) -> str:
