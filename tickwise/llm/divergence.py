@@ -26,7 +26,7 @@ from tickwise.session import checkpointed
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Bytes of text counted at once; one longer document is counted on its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 
 #: Shares that one task compares at once, as terms times sources.
 CELLS = 2_000_000
