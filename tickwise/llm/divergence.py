@@ -29,7 +29,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SLICE_BYTES = 16 << 20
 
 #: Shares that one task compares at once, as terms times sources.
-CELLS = 2_000_000
+CELLS = 500_000
 
 COUNTS = "lang string, chunk string, n_docs bigint, sources array<struct<source: string, n: bigint>>, docs array<bigint>"
 
@@ -117,7 +117,7 @@ def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     least ``min_docs`` documents of the language hold."""
     counts = checkpointed(chunk_counts(docs, min_docs), "chunk-counts")
     terms = checkpointed(chunk_terms(counts, min_docs), "chunk-terms")
-    found = checkpointed(counts.join(terms, "chunk").drop("chunk"), "term-counts")
+    found = checkpointed(counts.drop("n_docs").join(terms, "chunk").drop("chunk"), "term-counts")
     holders = found.select("lang", "term", F.col("docs").isNull().alias("enough"), F.explode_outer("docs").alias("doc"))
     holders = holders.groupBy("lang", "term").agg(F.max("enough").alias("enough"), F.count_distinct("doc").alias("docs"))
     kept = holders.filter(F.col("enough") | (F.col("docs") >= min_docs)).select("lang", "term")
