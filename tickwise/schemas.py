@@ -106,6 +106,27 @@ MODEL_RUNS_SCHEMA = T.StructType(
     ]
 )
 
+SAVED_MODELS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("saved_at", T.TimestampType()),
+        T.StructField("classifier", T.StringType()),
+        T.StructField("means", T.ArrayType(T.DoubleType())),
+        T.StructField("scales", T.ArrayType(T.DoubleType())),
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+FOREST_TREES_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("tree_no", T.IntegerType()),
+        T.StructField("split_inputs", T.ArrayType(T.IntegerType())),
+        T.StructField("thresholds", T.ArrayType(T.DoubleType())),
+        T.StructField("leaf_up", T.ArrayType(T.DoubleType())),
+    ]
+)
+
 PREDICTIONS_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
