@@ -2,10 +2,11 @@
 export -> files -> import round trip."""
 
 import datetime as dt
-import glob
 import os
-from urllib.parse import unquote
 
+import pytest
+
+from tickwise.plans.csv_history import import_csv_folders
 from tickwise.sources import csv_history as csvh
 
 UTC = dt.timezone.utc
@@ -67,19 +68,44 @@ def test_export_files_and_reimport_round_trip(spark, scratch):
     bars = csvh.import_csv_lines(_lines(spark, FILES)).bars
     lines = csvh.export_csv_lines(bars)
     csvh.write_csv_files(lines, f"{scratch}/csv")
-    texts = {}
-    for folder in sorted(glob.glob(f"{scratch}/csv/series_id=*")):
-        parts = sorted(glob.glob(os.path.join(folder, "part-*")))
-        body = "".join(open(p, encoding="utf-8").read() for p in parts)
-        texts[unquote(folder.split("series_id=")[1])] = body.splitlines()
-    assert texts["alpha:usd"][0] == csvh.HEADER
-    assert texts["alpha:usd"][1:] == [
+    assert sorted(os.listdir(f"{scratch}/csv")) == [".alpha_usd_daily.csv.crc", ".beta_eur_daily.csv.crc", "alpha_usd_daily.csv", "beta_eur_daily.csv"]
+    text = open(f"{scratch}/csv/alpha_usd_daily.csv", encoding="utf-8").read().splitlines()
+    assert text == [
+        csvh.HEADER,
         "2024-01-01 00:00:00+00:00,10.5,100.0,5.0",
         "2024-01-02 00:00:00+00:00,11.0,,",
         "2024-01-02 12:30:00.250000+00:00,11.5,115.0,7.0",
         "2024-01-04 00:00:00+00:00,13.5,135.0,9.5",
     ]
-    files = {f"data/raw/{k.replace(':', '_')}_daily.csv": v for k, v in texts.items()}
-    reread = csvh.import_csv_lines(_lines(spark, files))
+    reread = csvh.import_csv_lines(csvh.read_csv_files(spark, f"{scratch}/csv"))
     assert sorted(reread.bars.collect()) == sorted(bars.collect())
     assert reread.quarantined.count() == 0
+
+
+def test_folders_keep_line_numbers_across_blocks(spark, scratch):
+    long = [csvh.HEADER] + [f"2024-01-01 {i // 3600:02}:{i // 60 % 60:02}:{i % 60:02}+00:00,{i},1,1" for i in range(3000)]
+    long[2000] = "broken"
+    csvh.write_csv_files(_lines(spark, FILES | {"long coin_usd_daily.csv": long}), f"{scratch}/files")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        folders = {"here": f"{scratch}/files", "nowhere": f"{scratch}/missing"}
+        bars = import_csv_folders(spark, folders, f"{scratch}/reports")
+        counts = {(r.source, r.series_id): r["count"] for r in bars.groupBy("source", "series_id").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert counts == {("here", "alpha:usd"): 4, ("here", "beta:eur"): 1, ("here", "long coin:usd"): 2999}
+    broken = spark.read.parquet(f"{scratch}/reports/quarantined_lines").collect()
+    assert {(os.path.basename(r.file_name), r.line_no) for r in broken} == {
+        ("alpha_usd_daily.csv", 5),
+        ("beta_eur_daily.csv", 3),
+        ("beta_eur_daily.csv", 4),
+        ("long coin_usd_daily.csv", 2001),
+    }
+
+
+def test_files_are_not_overwritten(spark, scratch):
+    lines = _lines(spark, {"a_usd_daily.csv": [csvh.HEADER]})
+    csvh.write_csv_files(lines, scratch)
+    with pytest.raises(FileExistsError):
+        csvh.write_csv_files(lines, scratch)

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from tickwise.plans import history
 from tickwise.plans.history import features_as_of, missing_days, revised_bars
 from tickwise.schemas import BAR_HISTORY_SCHEMA, BARS_SCHEMA
+from tickwise.sources.store import HistoryStore
 
 
 def day(n: int, hour: int = 0) -> dt.datetime:
@@ -41,3 +43,28 @@ def test_revised_bars(spark):
         (2.0, 3.0, 0.5, ["price_usd"]),
         (0.0, 1.0, None, ["price_usd", "market_cap_usd"]),
     ]
+
+
+def test_backfill_adds_missing_days_once(spark, scratch):
+    def bars(*rows):
+        return spark.createDataFrame(
+            [(s, dt.datetime(2024, 1, *at), p, None, 1.0, 7) for s, at, p in rows],
+            "series_id string, datetime timestamp, price_usd double, market_cap_usd double, total_volume_usd double, payload_id long",
+        )
+
+    store = HistoryStore(spark, f"{scratch}/appends")
+    store.append(bars(("a", (2, 5), 1.0), ("a", (6,), 1.0), ("b", (1,), 1.0)), 0)
+    landed = bars(
+        ("a", (1,), 9.0), ("a", (2,), 9.0), ("a", (3,), 2.0), ("a", (3, 12), None), ("a", (5,), 3.0), ("a", (7,), 9.0), ("b", (2,), 9.0), ("c", (1,), 9.0)
+    )
+    done = history.backfill_gaps(store, landed)
+    assert sorted((r.series_id, r.datetime.day, r.datetime.hour, r.price_usd) for r in done.added.collect()) == [
+        ("a", 3, 0, 2.0),
+        ("a", 3, 12, None),
+        ("a", 5, 0, 3.0),
+    ]
+    assert [(r.series_id, r.day.day) for r in done.uncovered.collect()] == [("a", 4)]
+    assert store.read_raw().count() == 6
+    again = history.backfill_gaps(store, landed)
+    assert again.added.count() == 0 and store.read_raw().count() == 6
+    assert [r.day.day for r in history.missing_days(store.read_raw()).collect()] == [4]

@@ -27,6 +27,13 @@ def payloads(spark, rows):
     return spark.createDataFrame(full, CHART_PAYLOAD_SCHEMA)
 
 
+def test_pairs_without_a_time_match_nothing(spark):
+    pairs = [[None, 1.0], [d(1), 2.0]]
+    df = payloads(spark, [(1, "c:usd", 1, pairs, pairs, pairs), (2, "c:usd", 2, pairs[:1], pairs[:1], pairs[:1])])
+    assert {r.payload_id: (r.verdict, r.n_rows) for r in validate_payloads(df).collect()} == {1: ("ok", 1), 2: ("ok", 0)}
+    assert ing.payload_rows(df).count() == 1
+
+
 def test_alignment_loses_and_multiplies_rows(spark):
     prices = [[d(1), 10.0], [d(2), 11.0], [d(2), 12.0], [d(3), 13.0], [d(4), 14.0]]
     caps = [[d(1), 100.0], [d(2), 110.0], [d(3), None], [d(4), 140.0]]

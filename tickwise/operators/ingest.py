@@ -147,7 +147,7 @@ def aligned_row_counts(payloads: DataFrame) -> DataFrame:
     timestamps of (prices at it) x (caps at it) x (volumes at it), computed from
     per-timestamp counts instead of materialising the products."""
     distinct = distinct_payloads(payloads)
-    pairs = unnest_pairs(distinct.filter(has_all_arrays()), ids=("payload_id",))
+    pairs = unnest_pairs(distinct.filter(has_all_arrays()), ids=("payload_id",)).filter(F.col("ts_ms").isNotNull())
     per_ts = pairs.groupBy("payload_id", "ts_ms").agg(
         *[F.count_if(F.col("metric") == m).alias(m) for m in ARRAYS]
     )

@@ -8,6 +8,7 @@ constants state the same results for DuckDB over the same tables.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +130,20 @@ def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("series_id", "line_no", "line")
 
 
+def import_csv_folders(spark: SparkSession, folders: dict[str, str], reports: str | None = None) -> DataFrame:
+    """Bars of the history files in several folders, with the name of their folder
+    in ``folders`` as ``source``. Broken lines go to ``reports``/quarantined_lines
+    with their file and line number; a missing folder has no bars."""
+    imports = {source: csvh.import_csv_lines(csvh.read_csv_files(spark, path)) for source, path in folders.items()}
+
+    def together(part: str) -> DataFrame:
+        frames = [getattr(done, part).select(F.lit(source).alias("source"), "*") for source, done in imports.items()]
+        return functools.reduce(DataFrame.unionByName, frames)
+
+    write_reports(spark, reports, quarantined_lines=together("quarantined"))
+    return together("bars")
+
+
 @dataclass
 class CsvIngestResult:
     merged: DataFrame
@@ -140,9 +155,8 @@ class CsvIngestResult:
 def run_csv_incremental_ingest(lines: DataFrame, payloads: DataFrame, out_dir: str) -> CsvIngestResult:
     """Append newer payload points to CSV histories and rewrite the files.
 
-    Writes ``out_dir/lines`` (a line table in the import layout, which a
-    second run can take as its input) and ``out_dir/csv`` (one CSV file per
-    series). The merged result is read back from the written line table.
+    Writes ``out_dir/csv``, one CSV file per series, whose lines a second run can
+    take as its input. The merged result is read back from these files.
     """
     from tickwise.plans.ingest import payloads_to_bars_job
 
@@ -156,13 +170,8 @@ def run_csv_incremental_ingest(lines: DataFrame, payloads: DataFrame, out_dir: s
     merged = ing.merge_new_rows(history, kept)
     summary = ing.ingest_summary(history, kept, parsed.valid)
     exported = csvh.export_csv_lines(merged.select("series_id", "datetime", *VALUE_COLUMNS))
-    csvh.write_line_table(exported, f"{out_dir}/lines")
-    spark = lines.sparkSession
-    written = spark.read.parquet(f"{out_dir}/lines")
-    csvh.write_csv_files(
-        written.withColumn("series_id", csvh.series_from_file()), f"{out_dir}/csv"
-    )
-    reread = csvh.import_csv_lines(written).bars
+    csvh.write_csv_files(exported, f"{out_dir}/csv")
+    reread = csvh.import_csv_lines(csvh.read_csv_files(lines.sparkSession, f"{out_dir}/csv")).bars
     new_keys = merged.filter(F.col("is_new")).select("series_id", "datetime", F.lit(True).alias("is_new"))
     result = reread.join(new_keys, ["series_id", "datetime"], "left").withColumn(
         "is_new", F.coalesce(F.col("is_new"), F.lit(False))

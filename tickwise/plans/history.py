@@ -7,6 +7,8 @@ constants state the same results for DuckDB over the same tables.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from tickwise.operators import features as feat
 from tickwise.plans import ingest
 from tickwise.plans.features import LATEST_BARS_SQL, _features_sql, bars_of
 from tickwise.schemas import VALUE_COLUMNS
+from tickwise.session import checkpointed, scratch_dir, write_reports
 from tickwise.sources.bars import latest_bars, read_bar_history
+from tickwise.sources.store import HistoryStore
 from tickwise.sources.tables import read_table, table_path
 
 # DuckDB: calendar days without a stored bar, per series.
@@ -26,6 +30,13 @@ every AS (SELECT series_id, CAST(unnest(generate_series(first, last, INTERVAL 1
 SELECT series_id, day FROM every ANTI JOIN days USING (series_id, day)
 """
 
+# DuckDB: landed bars of the days that the stored history misses.
+GAP_BACKFILL_SQL = f"""
+SELECT p.series_id, datetime, price_usd, market_cap_usd, total_volume_usd, payload_id
+FROM ({ingest.DEDUPE_KEEP_LAST_SQL}) p JOIN ({SERIES_GAPS_SQL}) g
+  ON p.series_id = g.series_id AND CAST(p.datetime AS DATE) = g.day
+"""
+
 _SPACE = r"[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 
@@ -88,6 +99,37 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_days(read_bar_history(spark, table_path(data_dir, "bar_history")))
 
 
+@dataclass
+class Backfill:
+    """Bars added to a store, and the missing days that no payload covers."""
+
+    added: DataFrame
+    uncovered: DataFrame
+
+
+def backfill_gaps(store: HistoryStore, landed: DataFrame) -> Backfill:
+    """Append the ``landed`` bars (one per series and time) whose day is missing
+    between stored days of their series, as one batch. Days with any bar are left
+    alone, so a second run with the same bars adds nothing; a run that stopped
+    midway is repeated under the same batch id."""
+    missing = checkpointed(missing_days(store.read_raw()), "missing-days")
+    dated = landed.withColumn("day", F.to_date("datetime"))
+    added = checkpointed(dated.join(missing, ["series_id", "day"], "left_semi"), "backfill")
+    if not added.isEmpty():
+        store.append(added, store.next_batch_id())
+    return Backfill(added=added.drop("day"), uncovered=missing.join(added, ["series_id", "day"], "left_anti"))
+
+
+def gap_backfill(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Landed bars added for the missing days of a layered copy of the stored history
+    (the table itself plus a fresh appends folder). Missing days that no payload
+    covers go to ``reports``/uncovered_days."""
+    store = HistoryStore(spark, appends=scratch_dir(spark, "bar-appends"), base=table_path(data_dir, "bar_history"))
+    done = backfill_gaps(store, ingest.dedupe_keep_last(spark, data_dir))
+    write_reports(spark, reports, uncovered_days=done.uncovered)
+    return done.added
+
+
 def _trimmed(column: str) -> Column:
     """``column`` without white space of any kind at its ends."""
     return F.regexp_replace(column, r"(?U)^\s+|\s+\z", "")

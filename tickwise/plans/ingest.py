@@ -108,7 +108,7 @@ per_ts AS (
   SELECT payload_id, ts_ms,
          count(*) FILTER (WHERE metric = 'price') * count(*) FILTER (WHERE metric = 'market_cap')
          * count(*) FILTER (WHERE metric = 'total_volume') AS combos
-  FROM u GROUP BY payload_id, ts_ms
+  FROM u WHERE ts_ms IS NOT NULL GROUP BY payload_id, ts_ms
 ),
 n AS (SELECT payload_id, CAST(sum(combos) AS BIGINT) AS n_rows FROM per_ts GROUP BY payload_id)
 SELECT d.payload_id, d.series_id, d.payload_seq,

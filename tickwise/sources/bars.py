@@ -23,7 +23,7 @@ def read_bar_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BAR_HISTORY_SCHEMA).parquet(path)
 
 
-def _missing_path(err: AnalysisException) -> bool:
+def missing_path(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     name = cond() if cond else None
     return name == "PATH_NOT_FOUND" or (name is None and "Path does not exist" in str(err))
@@ -35,7 +35,7 @@ def read_bar_history_or_empty(spark: SparkSession, path: str) -> DataFrame:
     try:
         return read_bar_history(spark, path)
     except AnalysisException as err:
-        if _missing_path(err):
+        if missing_path(err):
             return spark.createDataFrame([], BAR_HISTORY_SCHEMA)
         raise
 

@@ -14,13 +14,17 @@ time. Export writes the same layout, so importing an export returns the bars.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import utc_text
 from tickwise.operators.series import number_rows
-from tickwise.schemas import VALUE_COLUMNS
+from tickwise.schemas import HISTORY_CSV_SCHEMA, VALUE_COLUMNS
+from tickwise.session import checkpointed
+from tickwise.sources.bars import missing_path
 
 HEADER_COLUMNS = ["datetime", *VALUE_COLUMNS]
 HEADER = ",".join(HEADER_COLUMNS)
@@ -138,24 +142,51 @@ def export_csv_lines(bars: DataFrame) -> DataFrame:
 
 
 def write_csv_files(lines: DataFrame, path: str) -> None:
-    """One CSV text per series under ``path/series_id=<id>/``.
+    """Write ``lines`` (``file_name``, ``line_no``, ``line``) as the files they name,
+    side by side in the folder ``path``, which must not hold them yet.
 
-    Lines are range-partitioned on (series, line number), so a long series
-    spreads over several writer tasks instead of one; each task writes
-    ascending lines, and a later part file of a folder holds later lines. The
-    part files of a series' folder, concatenated in name order, are the file.
+    One file has one writer, so each file's lines go to one task, which sorts them on
+    disk if they don't fit in memory. The driver only names the finished files.
     """
-    (
-        lines.repartitionByRange("series_id", "line_no")
-        .sortWithinPartitions("series_id", "line_no")
-        .select("series_id", "line")
-        .write.mode("overwrite")
-        .partitionBy("series_id")
-        .text(path)
+    parts = f"{path.rstrip('/')}/_parts"
+    named = lines.select(F.regexp_extract("file_name", "[^/]+$", 0).alias("name"), "line_no", "line")
+    ordered = named.repartition("name").sortWithinPartitions("name", "line_no").select("name", "line")
+    ordered.write.partitionBy("name").option("lineSep", "\n").text(parts)
+    jvm = lines.sparkSession._jvm.org.apache.hadoop.fs
+    folder = jvm.Path(parts)
+    fs = folder.getFileSystem(lines.sparkSession._jsc.hadoopConfiguration())
+    for part in fs.globStatus(jvm.Path(f"{parts}/name=*/part-*")) or []:
+        name = unquote(part.getPath().getParent().getName().partition("=")[2])
+        target = jvm.Path(path, name)
+        if fs.exists(target) or not fs.rename(part.getPath(), target):
+            raise FileExistsError(f"{target.toString()} is there already")
+    fs.delete(folder, True)
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all history files in the folder ``path`` as ``file_name``,
+    ``line_no`` and ``line``; none if there is no such folder.
+
+    Large files are read in blocks by several tasks. A line's number is its place in
+    its block plus the lines of the blocks before.
+    """
+    try:
+        texts = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*_daily.csv").text(path)
+    except AnalysisException as err:
+        if missing_path(err):
+            return spark.createDataFrame([], HISTORY_CSV_SCHEMA)
+        raise
+    # Paths come percent-encoded; a plus sign in them is a plus sign.
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = texts.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
-
-
-def write_line_table(lines: DataFrame, path: str) -> None:
-    """The exported lines as a line table ``(file_name, line_no, line)``, the
-    layout imports read."""
-    lines.select("file_name", "line_no", "line").write.mode("overwrite").parquet(path)
+    lines = checkpointed(lines, "csv-lines")
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return lines.join(blocks, ["file_name", "_block"]).select("file_name", number.alias("line_no"), "line")
