@@ -89,8 +89,16 @@ def probabilities_up(*inputs: Column) -> Column:
     return F.transform(F.array(*inputs), _probability)
 
 
+def with_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``rows`` beside their run's model. Walking a forest takes long for the few
+    bytes of a row, so rows are dealt over an explicit number of tasks, which adaptive
+    execution doesn't merge."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, "run_id", *FEATURE_COLUMNS[:2]).join(models, "run_id")
+
+
 def score_saved(rows: DataFrame, models: DataFrame) -> DataFrame:
     """``rows`` (``run_id``, the ten inputs and others) with ``prob_up`` and
     ``prediction`` of their run's model."""
-    scored = rows.join(models, "run_id").withColumn("prob_up", F.get(probabilities_up(scaled_inputs()), F.lit(0)))
+    scored = with_models(rows, models).withColumn("prob_up", F.get(probabilities_up(scaled_inputs()), F.lit(0)))
     return scored.select(*rows.columns, "prob_up", (F.col("prob_up") > 0.5).cast("int").alias("prediction"))

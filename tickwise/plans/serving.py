@@ -152,7 +152,7 @@ def measure_inputs(rows: DataFrame, models: DataFrame) -> DataFrame:
     the probability on average."""
     z = saved.scaled_inputs()
     each = saved.probabilities_up(z, *[neutral(z, place) for place in range(saved.INPUTS)])
-    scored = rows.join(models, "run_id").select("run_id", "series_id", feat.LABEL, each.alias("_each"))
+    scored = saved.with_models(rows, models).select("run_id", "series_id", feat.LABEL, each.alias("_each"))
     scored = scored.select("*", F.posexplode("_each").alias("_held", "_without")).filter("_held > 0")
     scored = scored.withColumn("_whole", F.get("_each", F.lit(0)))
     rose, whole, without = F.col(feat.LABEL) == 1, F.col("_whole") > 0.5, F.col("_without") > 0.5
