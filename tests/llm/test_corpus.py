@@ -21,7 +21,7 @@ from tickwise.llm.paragraph_dedup import repeated_paragraphs
 from tickwise.llm.quality import fit_quality
 from tickwise.llm.queries import ranks_path
 from tickwise.llm.token_lengths import length_report
-from tickwise.llm.toxicity import fit_toxicity, letter_model, plain_word, tokens
+from tickwise.llm.toxicity import fit_toxicity, letter_model, plain_word, plain_words, restore, tokens
 
 SCHEMA = "doc_id bigint, text string, size string, item string"
 
@@ -206,7 +206,29 @@ def test_disguised_words_are_restored(spark):
     df = spark.createDataFrame([(k, "the idiot and others said it stood there") for k in range(200)], "doc_id bigint, text string")
     model = letter_model(df)
     assert {plain_word(x, model) for x in ("1d10t!", "idiiiot", "(idi0t)", "idiot***")} == {"idiot"}
-    assert "idiot" in tokens("an i d i o t here") and "idiot" in tokens("an I-D-I-O-T here")
+    said = lambda text: set().union(*(plain_words(x, model) for x in tokens(text)))
+    for text in ("an i d i o t here", "an I-D-I-O-T here", "id-iot", "id iot", "a i d i o t", "1d-10t"):
+        assert "idiot" in said(text), text
+
+
+def test_spacing_is_decoded(spark, data_root):
+    # the insults and the sentence are made up for this test
+    model = letter_model(spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")))
+    assert restore("he is a m o r o n", model) == "he is a moron"
+    assert restore("id-iot", model) == "idiot"
+    assert restore("i am a man", model) == "i am a man"
+
+
+def test_toxic_texts_are_found_and_clean_ones_left(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    known = labels.select("doc_id", F.col("toxic").alias("label"))
+    seen = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+    score = fit_toxicity(docs, known.filter(seen))
+    rows = docs.join(known.filter(~seen), "doc_id").select("label", (score("text") >= 0.5).alias("found")).collect()
+    toxic, clean = ([r.found for r in rows if r.label == label] for label in (1, 0))
+    assert sum(toxic) >= 0.8 * len(toxic) > 0
+    assert sum(clean) <= 0.02 * len(clean)
 
 
 def test_scores_on_held_out_labels(spark, data_root):

@@ -2,8 +2,9 @@
 
 Writers spell insults as ``1d10t``, ``i d i o t`` or ``idiiiot``. Such tokens
 are read through a noisy channel: every character stands for one of a few
-letters, a run of a letter for one or two, and the likeliest spelling under a
-letter model of the whole corpus is restored by the Viterbi algorithm. Restored
+letters, a run of a letter for one or two, a separator for a word break or for
+nothing, and the likeliest spelling under a letter model of the whole corpus is
+restored by the Viterbi algorithm. Restored
 words and word beginnings that mark toxic documents then decide the score.
 """
 
@@ -32,7 +33,12 @@ LOOKALIKES = {
 #: Log-probabilities of the channel: a letter written as itself, as a lookalike,
 #: a digit or sign inside a word meant as such, and a run of one letter meant
 #: once or twice.
-PLAIN, LOOKALIKE, LITERAL, REPEATED = math.log(0.9), math.log(0.05), math.log(0.001), math.log(0.5)
+PLAIN, LOOKALIKE, LITERAL, REPEATED = math.log(0.9), math.log(0.05), math.log(0.0001), math.log(0.5)
+
+#: Chance that a separator between two pieces stands for nothing, and that one
+#: between two single characters does.
+IDLE = {" ": 0.02, ".": 0.5, "*": 0.9, "_": 0.9, "-": 0.5}
+SPELLED = 0.9
 
 #: Lengths of word beginnings that may mark a text.
 BEGINNINGS = range(3, 9)
@@ -48,7 +54,12 @@ for _k in range(26):
 _CLASS[128:] = 27 + np.arange(128) % 5
 
 _SIGNS = re.escape("".join(LOOKALIKES))
-_SPACED = re.compile(rf"(?<![^\W_])[a-z{_SIGNS}](?:([ .*_-])[a-z{_SIGNS}])(?:\1[a-z{_SIGNS}]){{2,}}(?![^\W_])")
+#: Pieces that may belong to one word: up to three letters each between single
+#: separators, or of any length between signs.
+_PIECES = re.compile(
+    rf"(?<![^\W_])(?:[a-z{_SIGNS}]{{1,3}}(?:[ .*_-][a-z{_SIGNS}]{{1,3}})+|[a-z{_SIGNS}]+(?:[.*_-][a-z{_SIGNS}]+)+)(?![^\W_])"
+)
+_SEPARATORS = re.compile(r"[ .*_-]")
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _RUN = re.compile(r"(.)\1\1")
 
@@ -80,25 +91,42 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a lower-case token."""
-    best = {(0, 0): (0.0, "")}
-    for char, run in itertools.groupby(token):
-        length = len(list(run))
+    """The likeliest plain spelling of a lower-case token, or of several pieces
+    with separators between them, as words with spaces between them."""
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+    runs = [(char, len(list(run))) for char, run in itertools.groupby(token)]
+    alone = [
+        length == 1 and all(x in IDLE for x, _ in runs[max(k - 1, 0) : k] + runs[k + 1 : k + 2]) for k, (_, length) in enumerate(runs)
+    ]
+    for k, (char, length) in enumerate(runs):
         letters = [(x, LOOKALIKE) for x in LOOKALIKES.get(char, "")] + [(char, PLAIN if char.isalpha() else LITERAL)]
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, text) in best.items():
-            for letter, cost in letters:
-                kind = int(_CLASS[ord(letter)]) if ord(letter) < 128 else 27
-                once = score + cost + model[a, b, kind]
-                spellings = [((b, kind), once, text + letter)]
-                if length > 1:
-                    spellings[0] = ((b, kind), once + REPEATED, text + letter)
-                    spellings.append(((kind, kind), once + REPEATED + model[b, kind, kind], text + 2 * letter))
-                for state, total, spelling in spellings:
-                    if state not in following or total > following[state][0]:
-                        following[state] = (total, spelling)
+            if char in IDLE:
+                idle = SPELLED if all(alone[max(k - 1, 0) : k] + alone[k + 1 : k + 2]) else IDLE[char]
+                spellings = [
+                    ((a, b), score + math.log(idle), text),
+                    ((b, 0), score + math.log1p(-idle) + model[a, b, 0], (text, " ")),
+                ]
+            else:
+                spellings = []
+                for letter, cost in letters:
+                    kind = int(_CLASS[ord(letter)]) if ord(letter) < 128 else 27
+                    once = score + cost + model[a, b, kind]
+                    if length > 1:
+                        once += REPEATED
+                        spellings.append(((kind, kind), once + model[b, kind, kind], (text, 2 * letter)))
+                    spellings.append(((b, kind), once, (text, letter)))
+            for state, total, spelling in spellings:
+                if state not in following or total > following[state][0]:
+                    following[state] = (total, spelling)
         best = following
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in best.items())[1]
+    _, text = max(best.items(), key=lambda x: x[1][0] + model[*x[0], 0])[1]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def plain_word(token: str, model: np.ndarray) -> str:
@@ -115,10 +143,22 @@ def plain_word(token: str, model: np.ndarray) -> str:
 
 
 def tokens(text: str) -> set[str]:
-    """Lower-case tokens between white space, and spaced-out words as one."""
+    """Lower-case tokens between white space, and runs of pieces that may belong
+    to one word."""
     text = text.lower()
-    spaced = {match.group()[::2] for match in _SPACED.finditer(text)}
-    return spaced.union(text.split())
+    return {match.group() for match in _PIECES.finditer(text)}.union(text.split())
+
+
+def plain_words(token: str, model: np.ndarray) -> set[str]:
+    """What one of ``tokens`` says: its plain word, and words that its pieces
+    form together. A one-letter word in front of a spelled-out one may pass for
+    its first letter, so such a word counts without that letter too."""
+    words = set() if " " in token else {plain_word(token, model)}
+    if _PIECES.fullmatch(token):
+        pieces = _SEPARATORS.split(token)
+        formed = set(restore(token.rstrip("!|"), model).split()).difference(pieces)
+        words |= formed | {word[1:] for word in formed if len(word) > 4 and word[0] in pieces}
+    return words - {""}
 
 
 def _markers(sample: DataFrame) -> tuple[dict[str, float], float]:
@@ -178,11 +218,13 @@ class _Weights(dict):
     def __missing__(self, token: str) -> float:
         if len(self) >= WORDS:
             self.clear()
-        word = plain_word(token, self.model)
-        shares = [self.markers.get(word, 0.0), *(self.markers.get(f"{word[:k]}*", 0.0) for k in BEGINNINGS if len(word) >= k)]
-        self[token] = weight = math.log1p(-min(max(shares), 0.9999))
+        self[token] = weight = sum(map(self._of_word, plain_words(token, self.model)))
         return weight
 
+    def _of_word(self, word: str) -> float:
+        shares = [self.markers.get(word, 0.0), *(self.markers.get(f"{word[:k]}*", 0.0) for k in BEGINNINGS if len(word) >= k)]
+        return math.log1p(-min(max(shares), 0.9999))
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Callable[[Column | str], Column]:
     """A function that maps a text column to a toxicity score from 0 to 1.
@@ -200,7 +242,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
 
     @F.arrow_udf("array<string>")
     def words(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted({plain_word(x, model.value) for x in tokens(text)} - {""}) for text in texts.fill_null("").to_pylist()], pa.list_(pa.string()))
+        found = (set().union(*(plain_words(x, model.value) for x in tokens(text))) for text in texts.fill_null("").to_pylist())
+        return pa.array([sorted(x) for x in found], pa.list_(pa.string()))
 
     sample = checkpointed(
         labelled_sample(docs, labels, max_documents)
