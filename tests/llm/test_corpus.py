@@ -10,9 +10,9 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import plain
-from tickwise.llm import bpe, linking
+from tickwise.llm import bpe, decontamination, linking
 from tickwise.llm.components import connected_components
-from tickwise.llm.decontamination import benchmark_scanner
+from tickwise.llm.decontamination import find_benchmark
 from tickwise.llm.fingerprints import fingerprint, fingerprints, likeness
 from tickwise.llm.licenses import NAMES, scan_licenses
 from tickwise.llm.line_dedup import drop_repeated_lines
@@ -140,15 +140,20 @@ def test_passages_inside_paragraphs_and_over_short_lines(spark):
         assert len(words) >= 14 and " ".join(words) in " ".join(passage)
 
 
-def test_benchmark_hits(spark, docs):
+@pytest.mark.parametrize("part_words", [50_000, 25])
+def test_benchmark_hits(spark, docs, monkeypatch, part_words):
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", part_words)
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", part_words // 3)
     items = [(1, sentence(2, 30)), (2, "one"), (3, None), (4, ""), (5, "!?"), (2, "naïve"), (6, "x " + sentence(3, 12))]
-    scan = benchmark_scanner(spark.createDataFrame(items, "item_id int, text string"))
-    for row in docs.select("doc_id", "text", scan("text").alias("found")).collect():
-        assert (row.found.n_words, row.found.n_hit, row.found["items"]) == plain.benchmark_hits(row.text, items), row.doc_id
-        covered = " ".join(row.text[start:end] for start, end in row.found.spans) if row.text else ""
-        assert len(plain.WORD.findall(covered.translate(plain.LOWER))) == row.found.n_hit
-    empty = benchmark_scanner(spark.createDataFrame([], "item_id int, text string"))
-    assert docs.filter(empty("text")["n_hit"] > 0).count() == 0
+    found = find_benchmark(docs, spark.createDataFrame(items, "item_id int, text string"))
+    for (_, text, size, item), got in found.collect():
+        assert (got.n_words, got.n_hit, got["items"]) == plain.benchmark_hits(text, items), text
+        covered = " ".join(text[start:end] for start, end in got.spans) if text else ""
+        assert len(plain.WORD.findall(covered.translate(plain.LOWER))) == got.n_hit
+        assert (size, item) == ("x", "y")
+    assert found.count() == docs.count()
+    empty = find_benchmark(docs, spark.createDataFrame([], "item_id int, text string"))
+    assert empty.filter("found.n_hit > 0").count() == 0
 
 
 def test_licenses(docs, nothing):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import bpe
-from tickwise.llm.decontamination import benchmark_scanner
+from tickwise.llm.decontamination import find_benchmark
 from tickwise.llm.divergence import source_divergence
 from tickwise.llm.licenses import scan_licenses
 from tickwise.llm.line_dedup import drop_repeated_lines
@@ -96,10 +96,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in every document."""
-    scan = benchmark_scanner(read_table(spark, data_dir, "benchmark"))
-    found = read_table(spark, data_dir, "documents").select("doc_id", scan("text").alias("found"))
+    found = find_benchmark(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
     return found.select(
-        "doc_id",
+        "doc.doc_id",
         "found.n_words",
         "found.n_hit",
         F.size("found.items").cast("bigint").alias("n_items"),
