@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import bpe, near_dedup
-from tickwise.llm.decontamination import benchmark_scanner
+from tickwise.llm.decontamination import find_benchmark
 from tickwise.llm.line_dedup import drop_repeated_lines
 from tickwise.llm.queries import ranks_path
 from tickwise.llm.toxicity import fit_toxicity
@@ -41,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    scan = benchmark_scanner(read_table(spark, data_dir, "benchmark"))
-    return docs.filter(scan("text")["n_hit"] == 0)
+    found = find_benchmark(docs, read_table(spark, data_dir, "benchmark"))
+    return found.filter("found.n_hit = 0").select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
