@@ -10,6 +10,7 @@ words and word beginnings that mark toxic documents then decide the score.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 import re
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -209,6 +211,19 @@ def _markers(sample: DataFrame) -> tuple[dict[str, float], float]:
     return {row["mark"]: row["share"] for row in named}, (toxic - found) / (n - found)
 
 
+class _Words(dict):
+    """``plain_words`` of every token met so far."""
+
+    def __init__(self, model: np.ndarray):
+        self.model = model
+
+    def __missing__(self, token: str) -> set[str]:
+        if len(self) >= WORDS:
+            self.clear()
+        self[token] = words = plain_words(token, self.model)
+        return words
+
+
 class _Weights(dict):
     """Log-odds that a token adds: log(1 - share) of its strongest marker."""
 
@@ -226,6 +241,16 @@ class _Weights(dict):
         return math.log1p(-min(max(shares), 0.9999))
 
 
+@functools.lru_cache(maxsize=1)
+def _known_words(model: Broadcast) -> _Words:
+    return _Words(model.value)
+
+
+@functools.lru_cache(maxsize=1)
+def _known_weights(markers: Broadcast, model: Broadcast) -> _Weights:
+    return _Weights(markers.value, model.value)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Callable[[Column | str], Column]:
     """A function that maps a text column to a toxicity score from 0 to 1.
 
@@ -242,7 +267,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
 
     @F.arrow_udf("array<string>")
     def words(texts: pa.Array) -> pa.Array:
-        found = (set().union(*(plain_words(x, model.value) for x in tokens(text))) for text in texts.fill_null("").to_pylist())
+        known = _known_words(model)
+        found = (set().union(*(known[x] for x in tokens(text))) for text in texts.fill_null("").to_pylist())
         return pa.array([sorted(x) for x in found], pa.list_(pa.string()))
 
     sample = checkpointed(
@@ -256,7 +282,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        weights = _Weights(learnt.value, model.value).__getitem__
+        weights = _known_weights(learnt, model).__getitem__
         clean = math.log1p(-min(without, 0.9999))
         return pa.array(
             [-math.expm1(clean + sum(map(weights, tokens(text)))) for text in texts.fill_null("").to_pylist()], pa.float64()
