@@ -16,7 +16,7 @@ from tickwise.llm.decontamination import find_benchmark
 from tickwise.llm.fingerprints import fingerprint, fingerprints, likeness
 from tickwise.llm.licenses import NAMES, scan_licenses
 from tickwise.llm.line_dedup import drop_repeated_lines
-from tickwise.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tickwise.llm.near_dedup import drop_near_duplicates, near_duplicates, sketch
 from tickwise.llm.paragraph_dedup import repeated_paragraphs
 from tickwise.llm.quality import fit_quality
 from tickwise.llm.queries import ranks_path
@@ -101,6 +101,18 @@ def test_estimates_rarely_drop_similar_pairs(registers):
     assert np.mean(equal / registers < least) < 3e-5 and least > 0.5
 
 
+def test_short_unlike_texts_never_meet():
+    hashes = np.random.default_rng(5).integers(0, 2**64, (50_000, 5), np.uint64)
+    hashes.sort(axis=1)
+    registers, keys = sketch(hashes.ravel(), np.arange(0, hashes.size + 1, 5))
+    for band in keys.T:
+        met = band[band != 0]
+        assert len(np.unique(met)) == len(met) > 0
+    assert ((keys != 0) == (registers.view(np.int64) != 0)).all()
+    again = sketch(hashes[:1].ravel(), np.array([0, 5]))[1]
+    assert (again == keys[:1]).all()
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(40, 30), (30, 40), (7, 7)], "node bigint, near bigint")
     got = {r.node: r.component for r in connected_components(edges).collect()}

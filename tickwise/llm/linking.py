@@ -2,8 +2,10 @@
 decide, and links join into components.
 
 The input is a table of *items*, one per distinct shingle set, with a sketch:
-an array of bigint bands, each packing a few registers, where 0 marks a band
-without any. Items that agree in a band meet in its bucket. A bucket may hold
+an array of bigint bands, each packing a few registers, and an array of one key
+for each band, where 0 marks a band without any register. Items that agree in
+the key of a band meet in its bucket. Sets too small to share enough with any
+other set meet nobody. A bucket may hold
 a large share of all items, so its pairs are never listed. Instead
 
 1. every member is paired with the bucket's smallest item only; pairs whose
@@ -222,14 +224,18 @@ def linked_components(
 ) -> DataFrame:
     """``(item, component)`` of every item linked with another one.
 
-    ``items`` has ``item`` bigint (unique), ``size`` bigint and ``sketch``
-    array<bigint>, and should be a stored table, since several steps read it.
+    ``items`` has ``item`` bigint (unique), ``size`` bigint, ``sketch`` and
+    ``keys`` array<bigint>, and should be a stored table, since several steps
+    read it.
     ``texts_of`` returns ``(item, text)`` for a table of items; it is asked
     only for items of promising pairs. ``estimate`` maps two matrices of
     sketches and two arrays of sizes to similarities estimated from ``registers``.
     """
     least = least_estimate(percent / 100, registers)
-    bands = items.select("item", F.posexplode("sketch").alias("band", "key")).filter("key != 0")
+    # a set of n shingles shares at most n of n + 1 with another one
+    large = items.filter(F.col("size") * (100 - percent) >= percent)
+    bands = large.select("item", F.posexplode("keys").alias("band", "key")).filter("key != 0")
+    items = items.drop("keys")
     buckets = checkpointed(
         bands.groupBy("band", "key").agg(F.min("item").alias("hub"), F.count("*").alias("members")).filter("members > 1"),
         "buckets",
@@ -287,7 +293,8 @@ def similar_groups(
 
     ``sketches`` is a stored table with one row per text: the ``place`` columns
     that locate it, ``size``, ``sum`` and ``turned`` of its shingle set, and its
-    ``sketch``. ``texts_of`` takes a table of ``item`` and ``place`` (a struct)
+    ``sketch``, with ``keys`` for its bands if they aren't the bands themselves.
+    ``texts_of`` takes a table of ``item`` and ``place`` (a struct)
     and returns ``(item, text)``. Returns one row per distinct set: ``size``,
     ``sum``, ``turned`` and ``group``, the smallest place in its group, nulls
     last. Texts without shingles have no group.
@@ -303,8 +310,9 @@ def similar_groups(
         "classes",
     )
     found = located.eqNullSafe(F.col("place"))
+    keys = F.col("keys" if "keys" in sketches.columns else "sketch").alias("keys")
     items = checkpointed(
-        sketches.join(classes, same).filter(found).select("item", "size", "sketch").dropDuplicates(["item"]), "items"
+        sketches.join(classes, same).filter(found).select("item", "size", "sketch", keys).dropDuplicates(["item"]), "items"
     )
     linked = linked_components(
         items, lambda wanted: texts_of(classes.join(wanted, "item").select("item", "place")), estimate, registers, word_bytes, width, percent

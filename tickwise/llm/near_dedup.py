@@ -5,6 +5,10 @@ its smallest hash in compressed form: the count of leading zeros and the next
 ten bits. Four registers fill one 64-bit band. Bands propose pairs, the sketch
 estimates their Jaccard similarity with the expected share of accidental
 register matches taken off, and full shingle sets decide.
+
+A short text fills only one or two registers of a band, too few bits to tell
+many texts apart: unlike ones would meet by chance, with the square of the
+corpus. The keys by which bands meet therefore keep more mantissa bits.
 """
 
 from __future__ import annotations
@@ -17,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.linking import similar_groups
-from tickwise.llm.text import SPACED, set_keys, shingle_sets, utf8_slices
+from tickwise.llm.text import SPACED, mix, set_keys, shingle_sets, utf8_slices
 from tickwise.session import checkpointed
 
 INDEX_BITS = 7
 REGISTERS = 1 << INDEX_BITS
 MANTISSA_BITS = 10
+KEY_MANTISSA_BITS = 48
 BANDS = REGISTERS // 4
 _REST_BITS = 64 - INDEX_BITS
 
@@ -31,24 +36,29 @@ _REST_BITS = 64 - INDEX_BITS
 ACCIDENT = 0.1699
 
 
-def sketch(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Registers (rows x REGISTERS, uint16) of ascending hash sets. 0 marks an
-    empty register."""
+def sketch(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Registers (rows x REGISTERS, uint16) of ascending hash sets, where 0 marks
+    an empty one, and the keys of their bands (rows x BANDS, int64), where 0
+    marks a band without any register."""
     rows = len(bounds) - 1
     out = np.zeros((rows, REGISTERS), np.uint16)
+    keys = np.zeros((rows, BANDS), np.uint64)
     if len(hashes) == 0:
-        return out
+        return out, keys.view(np.int64)
     register = (hashes >> np.uint64(_REST_BITS)).astype(np.int64)
     smallest = np.ones(len(hashes), bool)
     smallest[1:] = register[1:] != register[:-1]
     smallest[bounds[:-1][np.diff(bounds) > 0]] = True
     at = np.flatnonzero(smallest)
+    row, register = np.searchsorted(bounds, at, side="right") - 1, register[at]
     rest = hashes[at] & np.uint64((1 << _REST_BITS) - 1)
     fraction, exponent = np.frexp(rest.astype(np.float64))
     zeros = np.clip(_REST_BITS - exponent, 0, 62)
-    mantissa = np.maximum((2 * fraction - 1) * (1 << MANTISSA_BITS), 0).astype(np.int64)
-    out[np.searchsorted(bounds, at, side="right") - 1, register[at]] = 1 + (zeros << MANTISSA_BITS) + mantissa
-    return out
+    mantissa = np.maximum(2 * fraction - 1, 0)
+    out[row, register] = 1 + (zeros << MANTISSA_BITS) + (mantissa * (1 << MANTISSA_BITS)).astype(np.int64)
+    longer = (register << 54) + (zeros << KEY_MANTISSA_BITS) + (mantissa * (1 << KEY_MANTISSA_BITS)).astype(np.int64)
+    np.add.at(keys, (row, register // (REGISTERS // BANDS)), mix(longer.view(np.uint64)))
+    return out, keys.view(np.int64)
 
 
 def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -67,19 +77,21 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
             for first, data, offsets in utf8_slices(batch["text"]):
                 hashes, bounds = shingle_sets(data, offsets, SPACED, width)
                 sums = set_keys(hashes, bounds)
-                bands = sketch(hashes, bounds).view(np.int64).ravel()
+                registers, keys = sketch(hashes, bounds)
+                starts = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(first, len(bounds) - 1),
                         batch["text_key"].slice(first, len(bounds) - 1),
                         pa.array(np.diff(bounds), pa.int64()),
                         *map(pa.array, sums),
-                        pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), pa.array(bands)),
+                        pa.ListArray.from_arrays(starts, pa.array(registers.view(np.int64).ravel())),
+                        pa.ListArray.from_arrays(starts, pa.array(keys.ravel())),
                     ],
-                    ["doc_id", "text_key", "size", "sum", "turned", "sketch"],
+                    ["doc_id", "text_key", "size", "sum", "turned", "sketch", "keys"],
                 )
 
-    columns = "doc_id bigint, text_key bigint, size bigint, sum bigint, turned bigint, sketch array<bigint>"
+    columns = "doc_id bigint, text_key bigint, size bigint, sum bigint, turned bigint, sketch array<bigint>, keys array<bigint>"
     return _keyed(docs.select("doc_id", "text")).mapInArrow(sketches, columns)
 
 
