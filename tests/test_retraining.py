@@ -62,6 +62,18 @@ def test_replay_carries_models_and_baselines(spark, features, scratch):
         assert (drift.drift if drift else False) == got[r.run_id].feature_drift
 
 
+def test_rows_of_all_dates_are_not_gathered_for_a_broadcast(spark, features, monkeypatch):
+    written = {}
+    keep = retraining.checkpointed
+    monkeypatch.setattr(retraining, "checkpointed", lambda df, name: keep(written.setdefault(name, df), name))
+    runs = spark.createDataFrame([run(1, "calm", 260), run(2, "wild", 300)], RUNS)
+    rows = keep(retraining.dated_rows(features), "dated-rows")
+    assert retraining.checks_at_dates(runs, rows).count() == 2
+    samples = written["drift-samples"]
+    assert samples.count() == 2 * 2 * retraining.DRIFT_ROWS
+    assert "Broadcast" not in samples._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_second_cycle_reads_the_first_ones_f1(spark, features, scratch):
     runs = spark.createDataFrame(
         [("calm", 1, START, 0.5, 0.9), ("wild", 2, START, 0.9, 0.9)],
