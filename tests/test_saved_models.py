@@ -3,6 +3,7 @@ models are left out, and the jobs over them follow their definitions."""
 
 import datetime as dt
 import math
+import re
 
 import pytest
 
@@ -10,6 +11,7 @@ from tickwise.models import saved
 from tickwise.operators.features import FEATURE_COLUMNS
 from tickwise.plans import serving
 from tickwise.schemas import FOREST_TREES_SCHEMA, MODEL_RUNS_SCHEMA, SAVED_MODELS_SCHEMA
+from tickwise.session import checkpointed
 
 DAY = [dt.datetime(2024, 1, 1) + dt.timedelta(days=i) for i in range(40)]
 MEANS, SCALES = [1.0] * 10, [2.0] * 9 + [0.0]
@@ -115,3 +117,19 @@ def test_inputs_that_no_split_reads_are_worth_nothing(spark):
     assert (got["return_1d"].f1_without, got["return_1d"].n_flipped) == (0.0, 3)
     assert got["return_1d"].mean_shift == pytest.approx(0.35)
     assert all((r.n_flipped, r.mean_shift, r.f1_without) == (0, 0.0, 1.0) for c, r in got.items() if c != "return_1d")
+
+
+def test_models_are_not_gathered_to_score_rows(spark, capsys, monkeypatch):
+    runs, models, trees = tables(spark, [run(i, 1, trees=1) for i in (1, 2)], [model(1), model(2)], [(1, 1, *TREE), (2, 1, *TREE)])
+    models = checkpointed(saved.complete_models(runs, models, trees))
+    rows = [{"run_id": 1 + k % 2, "series_id": "a", "k": k, "direction": k % 2, **inputs(float(k % 5), float(-k))} for k in range(40)]
+    rows = checkpointed(spark.createDataFrame(rows))
+    whole = saved.score_saved(rows, models)
+    effects = sorted(serving.measure_inputs(rows, models).drop("mean_shift").collect())
+    for frame in (whole, serving.measure_inputs(rows, models)):
+        frame.explain("formatted")
+        gathered = re.findall(r"BroadcastExchange.*\nInput.*", capsys.readouterr().out)
+        assert not [part for part in gathered if "means" in part]
+    monkeypatch.setattr(saved, "BLOCK_ROWS", 3)
+    assert sorted(saved.score_saved(rows, models).collect()) == sorted(whole.collect())
+    assert sorted(serving.measure_inputs(rows, models).drop("mean_shift").collect()) == effects
