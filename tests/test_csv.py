@@ -109,3 +109,17 @@ def test_files_are_not_overwritten(spark, scratch):
     csvh.write_csv_files(lines, scratch)
     with pytest.raises(FileExistsError):
         csvh.write_csv_files(lines, scratch)
+
+
+def test_small_files_are_written_by_several_tasks(spark, scratch):
+    rows = [(f"data/raw/coin{i}_usd_daily.csv", n, f"line {n}") for i in range(40) for n in (2, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string").coalesce(1)
+    spark.sparkContext.setJobGroup("small-files", "")
+    try:
+        csvh.write_csv_files(lines, f"{scratch}/files")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("small-files") for s in status.getJobInfo(job).stageIds]
+    assert max(info.numTasks for s in stages if (info := status.getStageInfo(s))) > 1
+    assert csvh.read_csv_files(spark, f"{scratch}/files").filter("line = concat('line ', line_no)").count() == 80

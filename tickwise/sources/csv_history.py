@@ -146,12 +146,16 @@ def write_csv_files(lines: DataFrame, path: str) -> None:
     side by side in the folder ``path``, which must not hold them yet.
 
     One file has one writer, so each file's lines go to one task, which sorts them on
-    disk if they don't fit in memory. The driver only names the finished files.
+    disk if they don't fit in memory. Small files take long for their few bytes, so they
+    are dealt over an explicit number of tasks, which also move their files out of the
+    attempt's folder. The driver only names the finished files.
     """
     parts = f"{path.rstrip('/')}/_parts"
     named = lines.select(F.regexp_extract("file_name", "[^/]+$", 0).alias("name"), "line_no", "line")
-    ordered = named.repartition("name").sortWithinPartitions("name", "line_no").select("name", "line")
-    ordered.write.partitionBy("name").option("lineSep", "\n").text(parts)
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = named.repartition(tasks, "name").sortWithinPartitions("name", "line_no").select("name", "line")
+    writer = ordered.write.partitionBy("name").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.option("lineSep", "\n").text(parts)
     jvm = lines.sparkSession._jvm.org.apache.hadoop.fs
     folder = jvm.Path(parts)
     fs = folder.getFileSystem(lines.sparkSession._jsc.hadoopConfiguration())
