@@ -5,6 +5,7 @@ learns a separable rule on held-out rows."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.models import pipeline as pl
 from tickwise.models import small
@@ -61,6 +62,16 @@ def test_forest_learns_a_separable_rule(spark):
     assert (pred == y[450:]).mean() > 0.9
 
 
+def test_rows_remember_their_nodes_without_effect_on_the_trees(spark):
+    x, y = _data(300, 5)
+    rows = _frame(spark, x, y).withColumn(pl.TARGET, F.col(LABEL).cast("double"))
+    remembering, walking = (pl.build_pipeline(pl.RANDOM_FOREST, 300) for _ in range(2))
+    assert remembering.getStages()[-1].getCacheNodeIds()
+    walking.getStages()[-1].setCacheNodeIds(False)
+    trees = [p.fit(rows).stages[-1].toDebugString.partition("\n")[2] for p in (remembering, walking)]
+    assert trees[0] == trees[1]
+
+
 def test_unknown_algorithm_is_refused(spark):
     with pytest.raises(ValueError):
         pl.build_pipeline("gradient_boosting", 10)
