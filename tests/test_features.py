@@ -105,6 +105,19 @@ def test_block_mode_equals_plain_windows(stored_bars):
         assert blocked == plain
 
 
+def test_all_features_equal_the_single_indicators(stored_bars):
+    together = feat.add_all_features(stored_bars, block_rows=500).cache()
+    for add in (feat.add_returns, feat.add_moving_averages, feat.add_volatility, feat.add_volume_features, feat.add_direction):
+        alone = add(stored_bars, block_rows=400)
+        changed = together.select(alone.columns).exceptAll(alone).count()
+        assert (changed, together.count()) == (0, alone.count())
+
+
+def test_feature_table_evaluates_no_frame_per_row(spark):
+    plan = feat.feature_table(bars(spark, SAMPLE_PRICES))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, -29" not in plan
+
+
 def test_forward_fill_across_blocks(stored_bars):
     cols = ["series_id", "datetime", "return_1d", "return_14d"]
     plain = _rows(feat.add_returns(stored_bars.select("series_id", "datetime", "price_usd"), ffill=True, block_rows=None), cols)
