@@ -132,6 +132,21 @@ def test_half_written_batch_is_replaced(spark, scratch):
     assert store.read_raw().count() == 41
 
 
+def test_payloads_are_aligned_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    pairs = [[d(3), 1.0], [d(4), 2.0]]
+    batch = payloads(spark, [(n, "c:usd", n, pairs, pairs, pairs) for n in range(5)])
+    result = run_incremental_ingest(_store_with(spark, scratch, []), batch.mapInArrow(counted, batch.schema))
+    assert result.merged.count() == 2
+    assert read.value == 5
+
+
 def test_summary_names_series_of_empty_payloads(spark, scratch):
     store = _store_with(spark, scratch, [(1, 10.0)])
     batch = payloads(spark, [(7, "new:usd", 1, [], [], []), (8, "bad:usd", 1, None, [], [])])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import ingest as ing
 from tickwise.plans.features import LATEST_BARS_SQL
 from tickwise.schemas import VALUE_COLUMNS
-from tickwise.session import scratch_dir, write_reports
+from tickwise.session import checkpointed, scratch_dir, write_reports
 from tickwise.sources.bars import latest_bars, load_bars, read_bar_history
 from tickwise.sources.payloads import (
     distinct_payloads,
@@ -317,12 +317,14 @@ def run_incremental_ingest(store: HistoryStore, payloads: DataFrame) -> IngestRe
     overwrite of the batch's own folder, so a retry replaces a partial write
     and a rerun with the same payloads appends nothing. Results are read back
     from the store: rows of earlier batches form the previous history, rows of
-    this batch are the new ones.
+    this batch are the new ones. Marks, new rows and summary all read the aligned
+    payload rows, which are written once.
     """
     batch = store.next_batch_id()
     before = latest_bars(store.read_raw().filter(F.col("ingest_batch") < batch))
     parsed = payloads_to_bars_job(payloads)
-    kept = ing.new_rows_after_marks(parsed.rows, before)
+    rows = checkpointed(parsed.rows, "payload-rows")
+    kept = checkpointed(ing.new_rows_after_marks(rows, before), "new-rows")
     newest = ing.dedupe_keep_last(kept, carry=VALUE_COLUMNS)
     store.append(newest, batch)
     after = store.read_raw()
