@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwise.models import pipeline as pl
 from tickwise.models import small
 from tickwise.operators.features import FEATURE_COLUMNS, LABEL
+from tickwise.plans.models import train_evaluate
 
 
 def _frame(spark, x, y):
@@ -72,6 +73,15 @@ def test_rows_remember_their_nodes_without_effect_on_the_trees(spark):
     assert trees[0] == trees[1]
 
 
+def test_test_rows_are_scored_once(spark):
+    rows = _frame(spark, *_data(60, 3)).withColumn("series_id", F.lit("s"))
+    rows = rows.withColumn("split", F.when(F.rand(1) < 0.5, "train").otherwise("test")).cache()
+    result = train_evaluate(rows, pl.LOGISTIC_REGRESSION)
+    for frame in (result.metrics, result.report, result.scored):
+        assert "UDF" not in frame._jdf.queryExecution().optimizedPlan().toString()
+    assert result.scored.count() == rows.filter("split = 'test'").count()
+
+
 def test_unknown_algorithm_is_refused(spark):
     with pytest.raises(ValueError):
         pl.build_pipeline("gradient_boosting", 10)
