@@ -85,6 +85,29 @@ def current(spark, directions, extra=None):
     return serving.CurrentRows(rows=rows, stored=rows.drop("settled"))
 
 
+def test_current_rows_merge_the_history_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # "a" has five new bars and no market cap for its last stored and its newest one, "b" is
+    # all new, and the last bars belong to no series
+    bars = [("a", DAY[i], 1.0 + i % 3, None if i in (34, 39) else 1.0, 1.0, i > 34) for i in range(40)]
+    bars += [("b", DAY[i], 1.0 + i % 3, 1.0, 1.0, True) for i in range(31)]
+    bars += [(None, DAY[i], 1.0, 1.0, 1.0, False) for i in range(40)]
+    schema = "series_id string, datetime timestamp, price_usd double, market_cap_usd double, total_volume_usd double, is_new boolean"
+    merged = spark.createDataFrame(bars, schema)
+    now = serving.current_rows(merged.mapInArrow(counted, merged.schema))
+    settled = {(r.series_id, r.datetime): r.settled for r in now.rows.collect()}
+    assert settled == {("a", DAY[i]): i < 38 for i in range(29, 39) if i != 34} | {("b", DAY[29]): True, ("b", DAY[30]): False}
+    stored = {(r.series_id, r.datetime): r.next_datetime for r in now.stored.collect()}
+    assert stored == {("a", DAY[i]): DAY[i + 1] for i in range(29, 34)}
+    assert read.value == len(bars)
+
+
 def test_watching_and_promoting_models(spark):
     # up on odd days, never up, and a run that never served
     up, down = [0.0, 1.0] + [0.0] * 9, [-9.0] + [0.0] * 10
