@@ -85,22 +85,27 @@ def current(spark, directions, extra=None):
     return serving.CurrentRows(rows=rows, stored=rows.drop("settled"))
 
 
-def test_current_rows_merge_the_history_once(spark):
-    read = spark.sparkContext.accumulator(0)
+def counting(frame):
+    """``frame``, and the number of its rows that were computed so far."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
+    return frame.mapInArrow(counted, frame.schema), read
+
+
+def test_current_rows_merge_the_history_once(spark):
     # "a" has five new bars and no market cap for its last stored and its newest one, "b" is
     # all new, and the last bars belong to no series
     bars = [("a", DAY[i], 1.0 + i % 3, None if i in (34, 39) else 1.0, 1.0, i > 34) for i in range(40)]
     bars += [("b", DAY[i], 1.0 + i % 3, 1.0, 1.0, True) for i in range(31)]
     bars += [(None, DAY[i], 1.0, 1.0, 1.0, False) for i in range(40)]
     schema = "series_id string, datetime timestamp, price_usd double, market_cap_usd double, total_volume_usd double, is_new boolean"
-    merged = spark.createDataFrame(bars, schema)
-    now = serving.current_rows(merged.mapInArrow(counted, merged.schema))
+    merged, read = counting(spark.createDataFrame(bars, schema))
+    now = serving.current_rows(merged)
     settled = {(r.series_id, r.datetime): r.settled for r in now.rows.collect()}
     assert settled == {("a", DAY[i]): i < 38 for i in range(29, 39) if i != 34} | {("b", DAY[29]): True, ("b", DAY[30]): False}
     stored = {(r.series_id, r.datetime): r.next_datetime for r in now.stored.collect()}
@@ -132,6 +137,22 @@ def test_watching_and_promoting_models(spark):
     assert stays == {2}
 
 
+def test_contenders_are_scored_once(spark):
+    up = [0.0, 1.0] + [0.0] * 9
+    runs, models, trees = tables(
+        spark,
+        [run(1, 1), run(2, 2, "candidate"), run(3, 3, series="without rows"), run(4, 4, series=None)],
+        [model(i, "logistic_regression", up) for i in (1, 2, 3, 4)],
+        [],
+    )
+    logged = serving.LoggedModels(runs=runs, models=saved.complete_models(runs, models, trees))
+    now = current(spark, [i % 2 for i in range(20)])
+    now.rows, read = counting(now.rows)
+    contest = {r.run_id: (r.n_rows, r.f1_score, r.serve) for r in serving.promote_models(logged, now).collect()}
+    assert contest == {1: (9, 1.0, True), 2: (9, 1.0, False), 3: (0, None, True)}
+    assert read.value == 20
+
+
 def test_inputs_that_no_split_reads_are_worth_nothing(spark):
     runs, models, trees = tables(spark, [run(1, 1, trees=1)], [model(1)], [(1, 1, [1], [0.0], [0.2, 0.9])])
     rows = [{"run_id": 1, "series_id": "a", "direction": k % 2, **inputs(5.0 if k % 2 else -5.0)} for k in range(6)]
