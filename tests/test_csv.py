@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from tickwise.plans.csv_history import import_csv_folders
+from tickwise.plans.csv_history import history_csv_export, import_csv_folders
+from tickwise.schemas import BAR_HISTORY_SCHEMA
 from tickwise.sources import csv_history as csvh
 
 UTC = dt.timezone.utc
@@ -82,6 +83,30 @@ def test_export_files_and_reimport_round_trip(spark, scratch):
     assert reread.quarantined.count() == 0
 
 
+def test_exported_lines_are_computed_once(spark, scratch, capsys):
+    def bar(series, time, price, batch=0):
+        return (series, time, price, None, 1.0, batch, dt.datetime(2024, 6, 1, tzinfo=UTC))
+
+    # a gap of months, two bars a day, a correction, a missing price, and bars without time or series
+    times = [dt.datetime(2023, 12, 31), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 5, 2)]
+    times = [time.replace(tzinfo=UTC) for time in times]
+    bars = [bar("a:usd", time, float(n)) for n, time in enumerate(times)] + [bar("a:usd", times[1], None, 1)]
+    bars += [bar("timeless:usd", None, 1.0), bar(None, times[0], 1.0)]
+    spark.createDataFrame(bars, BAR_HISTORY_SCHEMA).write.parquet(f"{scratch}/bar_history.parquet")
+    lines = history_csv_export(spark, scratch)
+    assert {(r.series_id, r.line_no, r.line) for r in lines.collect()} == {
+        ("a:usd", 1, csvh.HEADER),
+        ("a:usd", 2, "2023-12-31 00:00:00+00:00,0.0,,1.0"),
+        ("a:usd", 3, "2024-01-01 00:00:00+00:00,,,1.0"),
+        ("a:usd", 4, "2024-01-01 12:00:00+00:00,2.0,,1.0"),
+        ("a:usd", 5, "2024-05-02 00:00:00+00:00,3.0,,1.0"),
+        ("timeless:usd", 1, csvh.HEADER),
+        (None, 1, csvh.HEADER),
+    }
+    lines.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_folders_keep_line_numbers_across_blocks(spark, scratch):
     long = [csvh.HEADER] + [f"2024-01-01 {i // 3600:02}:{i // 60 % 60:02}:{i % 60:02}+00:00,{i},1,1" for i in range(3000)]
     long[2000] = "broken"

history_csv_export: compute the lines once

Symptom: The lines were computed once for the files and again for the result, with every sort and shuffle of the history.
Evidence: On 0.06 GB, 588 MB of shuffle, 10.1 million rows read, 1083 CPU seconds a GB; the stages of both halves are the same.
Fix: The lines are written once, and the files and the result are read from that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1207 -> 845 s, shuffle 6.89 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.56 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5765 -> 3270 s, shuffle 43.90 -> 21.31 GB, spill 0.39 -> 0.64 GB, read 7.77 -> 15.46 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1158 -> 746 s, shuffle 5.86 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -124,8 +124,8 @@ def csv_history_import(spark: SparkSession, data_dir: str, reports: str | None =
 
 def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars as legacy CSV lines per series, also written as one
-    CSV file per series."""
-    lines = csvh.export_csv_lines(bars_of(spark, data_dir))
+    CSV file per series. Both come from one written copy of the lines."""
+    lines = checkpointed(csvh.export_csv_lines(bars_of(spark, data_dir)), "export-lines")
     csvh.write_csv_files(lines, scratch_dir(spark, "csv-export"))
     return lines.select("series_id", "line_no", "line")
 
