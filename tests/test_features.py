@@ -132,6 +132,8 @@ def test_row_numbers_match_a_plain_row_number(stored_bars):
     plain = stored_bars.withColumn("n", F.row_number().over(Window.partitionBy("series_id").orderBy("datetime")))
     cols = ["series_id", "datetime", "n"]
     assert _rows(by_day, cols) == _rows(plain, cols)
+    for period in ("week", "month"):
+        assert _rows(number_rows(stored_bars, ["series_id"], "datetime", out="n", period=period), cols) == _rows(plain, cols)
 
 
 def test_series_do_not_affect_each_other(spark):

history_csv_export: number bars by month

Symptom: To number the lines of a series, its bars were counted per day, which for daily bars gives nearly one count per bar to shuffle, sort and join.
Evidence: On 0.06 GB, 350 MB of shuffle and 598 CPU seconds a GB; 1.5 million counts for 1.7 million bars were shuffled three times.
Fix: The export counts and numbers bars per month. Other jobs still number by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1207 -> 845 s, shuffle 6.89 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.56 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5765 -> 3270 s, shuffle 43.90 -> 21.31 GB, spill 0.39 -> 0.64 GB, read 7.77 -> 15.46 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1158 -> 746 s, shuffle 5.86 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -55,6 +55,7 @@ def number_rows(
     tiebreak: Sequence[str | Column] = (),
     out: str = ROW_NO,
     plain: bool = False,
+    period: str = "day",
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its series by ascending
     ``time_col`` (then ``tiebreak``). Key and time columns must be non-null.
@@ -67,13 +68,17 @@ def number_rows(
     sum over one small row per day; a join on (series, day) adds the two. The
     largest sort is one day of one series, and the join keeps the existing
     partitioning of the rows (or broadcasts the small offsets).
+
+    ``period`` names a longer unit than the day ("week", "month"). Where a day holds few
+    rows there are nearly as many counts as rows, and a longer unit needs fewer.
     """
     keys = _keys(keys)
     if plain:
         w = series_window(keys, F.col(time_col), *tiebreak)
         return df.withColumn(out, F.row_number().over(w).cast("long"))
     parts = [*keys, "_day"]
-    with_day = df.withColumn("_day", F.to_date(F.col(time_col)))
+    first_day = F.to_date(F.col(time_col)) if period == "day" else F.trunc(F.col(time_col), period)
+    with_day = df.withColumn("_day", first_day)
     in_day = with_day.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*parts).orderBy(F.col(time_col), *tiebreak))
     )

@@ -127,8 +127,11 @@ def number_text(c: str) -> Column:
 
 def export_csv_lines(bars: DataFrame) -> DataFrame:
     """``(series_id, file_name, line_no, line)``: per series a header line,
-    then one line per bar in ascending time."""
-    numbered = number_rows(bars, ["series_id"], "datetime", out="_n")
+    then one line per bar in ascending time.
+
+    Bars are mostly daily, so they are numbered by month; a task that writes a file sorts
+    a whole series anyway."""
+    numbered = number_rows(bars, ["series_id"], "datetime", out="_n", period="month")
     data = numbered.select(
         "series_id",
         (F.col("_n") + 1).alias("line_no"),
