@@ -147,6 +147,25 @@ def test_payloads_are_aligned_once(spark, scratch):
     assert read.value == 5
 
 
+def test_stored_series_are_read_once(spark, scratch, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    store = _store_with(spark, scratch, [(1, 10.0), (2, 11.0)])
+    raw = store.read_raw()
+    raw = raw.unionByName(raw.limit(1).withColumn("series_id", F.lit(None).cast("string")))
+    monkeypatch.setattr(store, "read_raw", lambda: raw.mapInArrow(counted, raw.schema))
+    pairs = [[d(2), 99.0], [d(3), 13.0]]
+    result = run_incremental_ingest(store, payloads(spark, [(7, "c:usd", 1, pairs, pairs, pairs)]))
+    got = {r.series_id: (r.stored_rows, r.new_rows, r.total_rows) for r in result.summary.collect()}
+    assert got == {"c:usd": (2, 1, 3), None: (1, 0, 1)}
+    assert read.value == 3
+
+
 def test_summary_names_series_of_empty_payloads(spark, scratch):
     store = _store_with(spark, scratch, [(1, 10.0)])
     batch = payloads(spark, [(7, "new:usd", 1, [], [], []), (8, "bad:usd", 1, None, [], [])])

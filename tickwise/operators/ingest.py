@@ -276,13 +276,21 @@ def merge_new_rows(
     )
 
 
-def ingest_summary(history: DataFrame, kept: DataFrame, offered: DataFrame) -> DataFrame:
-    """Per series that has bars or is ``offered`` (rows with a ``series_id``, one
-    or more for each valid payload, even an empty one): the previous latest stored time, stored rows, kept payload
-    rows (repeated timestamps counted each time) and the total after merging."""
-    stored = history.groupBy("series_id").agg(
+def stored_series(history: DataFrame) -> DataFrame:
+    """Per series: the latest stored time (``previous_latest``) and ``stored_rows``."""
+    return history.groupBy("series_id").agg(
         F.max("datetime").alias("previous_latest"), F.count(F.lit(1)).alias("stored_rows")
     )
+
+
+def ingest_summary(
+    history: DataFrame, kept: DataFrame, offered: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """Per series that has bars or is ``offered`` (rows with a ``series_id``, one
+    or more for each valid payload, even an empty one): the previous latest stored time, stored rows, kept payload
+    rows (repeated timestamps counted each time) and the total after merging.
+    ``stored`` is :func:`stored_series` of the history, where the caller has it already."""
+    stored = stored_series(history) if stored is None else stored
     added = kept.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("new_rows"), F.count_distinct("datetime").alias("new_distinct")
     )

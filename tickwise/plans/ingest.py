@@ -318,13 +318,16 @@ def run_incremental_ingest(store: HistoryStore, payloads: DataFrame) -> IngestRe
     and a rerun with the same payloads appends nothing. Results are read back
     from the store: rows of earlier batches form the previous history, rows of
     this batch are the new ones. Marks, new rows and summary all read the aligned
-    payload rows, which are written once.
+    payload rows, which are written once, as are the latest time and the number of
+    rows of each stored series.
     """
     batch = store.next_batch_id()
     before = latest_bars(store.read_raw().filter(F.col("ingest_batch") < batch))
     parsed = payloads_to_bars_job(payloads)
     rows = checkpointed(parsed.rows, "payload-rows")
-    kept = checkpointed(ing.new_rows_after_marks(rows, before), "new-rows")
+    stored = checkpointed(ing.stored_series(before), "stored-series")
+    latest = stored.select("series_id", F.col("previous_latest").alias("datetime"))
+    kept = checkpointed(ing.new_rows_after_marks(rows, latest), "new-rows")
     newest = ing.dedupe_keep_last(kept, carry=VALUE_COLUMNS)
     store.append(newest, batch)
     after = store.read_raw()
@@ -332,8 +335,7 @@ def run_incremental_ingest(store: HistoryStore, payloads: DataFrame) -> IngestRe
     merged = merged.select(
         "series_id", "datetime", *VALUE_COLUMNS, (F.col("ingest_batch") == batch).alias("is_new")
     )
-    previous = latest_bars(after.filter(F.col("ingest_batch") < batch))
-    summary = ing.ingest_summary(previous, kept, parsed.valid)
+    summary = ing.ingest_summary(before, kept, parsed.valid, stored)
     return IngestResult(merged=merged, summary=summary, rejected=parsed.rejected, batch_id=batch)
 
 
