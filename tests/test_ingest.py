@@ -63,6 +63,24 @@ def test_invalid_and_empty_payloads_are_reported(spark):
     assert job.rows.count() == 4
 
 
+def test_rejected_payloads_are_found_without_shuffling_arrays(spark, capsys):
+    pairs = [[d(1), 1.0]]
+    rows = [(1, "c:usd", 1, pairs, None, pairs)] * 2 + [(2, "c:usd", 2, pairs, pairs, pairs), (3, "c:usd", 3, [], [], [])]
+    rows += [(None, None, None, None, None, None)] * 2 + [(4, None, 4, None, [], pairs)]
+    rejected = payloads_to_bars_job(payloads(spark, rows)).rejected
+    rejected.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert "prices" not in plan.split("Exchange hashpartitioning")[0]
+    missing = "missing_array"
+    assert {tuple(r) for r in rejected.collect()} == {
+        (1, "c:usd", 1, missing, 0),
+        (4, None, 4, missing, 0),
+        (None, None, None, missing, 0),
+    }
+    assert rejected.count() == 3
+
+
 def _store_with(spark, scratch, history):
     base = f"{scratch}/base"
     rows = [
